@@ -14,6 +14,7 @@ from tripstack.functions.trips import (
     pickup_hour,
     record_hash,
     revenue,
+    round_half_away,
     source_month,
     trip_key,
     trip_minutes,
@@ -31,6 +32,7 @@ __all__ = [
     "pickup_hour",
     "record_hash",
     "revenue",
+    "round_half_away",
     "source_month",
     "strip_unicode_space",
     "trip_key",

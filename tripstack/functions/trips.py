@@ -88,6 +88,23 @@ def record_hash(columns: Sequence[str]) -> Column:
     return F.sha2(payload, 256)
 
 
+# Above this magnitude a double has no digits left at the rounded places; it is returned as is.
+_ROUNDING_LIMIT = 1e15
+
+
+def round_half_away(x: Column | str, places: int) -> Column:
+    """Round half away from zero: ``sign(x) * floor(|x| * 10^n + 0.5) / 10^n`` in double arithmetic.
+
+    Every step is a correctly rounded IEEE operation, so any engine evaluating
+    the same formula gets the same double.  Non-finite values pass through.
+    """
+    v = _col(x)
+    scale = float(10 ** places)
+    scaled = F.floor(F.abs(v) * F.lit(scale) + F.lit(0.5)).cast("double")
+    rounded = F.signum(v) * scaled / F.lit(scale)
+    return F.when(F.abs(v) < F.lit(_ROUNDING_LIMIT), rounded).otherwise(v)
+
+
 def utc_text(ts: Column | str, session_zone: str, fmt: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> Column:
     """Render an instant as UTC wall-clock text whatever the session time zone."""
     wall = F.convert_timezone(F.lit(session_zone), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstack.functions import round_half_away
+
 GOLD_SCHEMA = (
     "pickup_date date, pickup_zone string, trip_count bigint, total_revenue double, "
     "avg_distance double, avg_trip_minutes double, peak_trip_share double"
@@ -50,7 +52,7 @@ def daily_zone_aggregate(
         F.avg(F.col("is_peak").cast("double")).alias("peak_trip_share"),
     )
     if rounded:
-        agg = agg.withColumns({c: F.round(c, n) for c, n in SERVING_ROUNDING.items()})
+        agg = agg.withColumns({c: round_half_away(c, n) for c, n in SERVING_ROUNDING.items()})
     return agg
 
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstack.functions import round_half_away
+
 CHECK_SCHEMA = "check_name string, passed boolean, observed double"
 
 BASELINE_CHECKS = (
@@ -138,7 +140,7 @@ def _cross_layer_structs() -> list[Column]:
     diff = g - s
     within = F.abs(diff) <= F.lit(REVENUE_TOLERANCE) * F.greatest(F.lit(1.0), F.abs(g), F.abs(s))
     revenue_ok = _is_finite(g) & _is_finite(s) & F.coalesce(within, F.lit(False))
-    observed_gap = F.when(_is_finite(diff), F.round(diff, 6)).otherwise(diff)
+    observed_gap = round_half_away(diff, 6)
     return [
         _check("gold_grain_unique", grain_surplus == 0, grain_surplus),
         _check("gold_trip_counts_reconciled", count_gap == 0, count_gap),
