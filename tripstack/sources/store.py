@@ -114,6 +114,8 @@ class LayerStore:
             .parquet(self.path(name))
         )
         for d in sorted(emptied):
+            if not data_schema:
+                raise ValueError("clearing a date needs the table's data schema")
             empty = empty_frame(self.spark, data_schema)
             empty.write.mode("overwrite").parquet(f"{self.path(name)}/pickup_date={d.isoformat()}")
 
