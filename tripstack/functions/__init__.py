@@ -9,6 +9,7 @@ from tripstack.functions.parsing import (
 )
 from tripstack.functions.trips import (
     PEAK_HOURS,
+    content_hashes,
     is_peak,
     pickup_date,
     pickup_hour,
@@ -23,6 +24,7 @@ from tripstack.functions.trips import (
 
 __all__ = [
     "PEAK_HOURS",
+    "content_hashes",
     "finite_or_null",
     "has_visible_char",
     "is_peak",

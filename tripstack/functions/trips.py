@@ -88,6 +88,19 @@ def record_hash(columns: Sequence[str]) -> Column:
     return F.sha2(payload, 256)
 
 
+def content_hashes(columns: Sequence[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a row's values in the given columns.
+
+    Each value is paired with its null flag so that nulls in different columns
+    never hash alike; summed over rows they give an order-independent content
+    fingerprint of a batch.
+    """
+    parts = []
+    for c in sorted(columns):
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.xxhash64(*parts), F.xxhash64(F.lit("content"), *parts)
+
+
 # Above this magnitude a double has no digits left at the rounded places; it is returned as is.
 _ROUNDING_LIMIT = 1e15
 
