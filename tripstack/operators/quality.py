@@ -165,15 +165,29 @@ def cross_layer_quality_checks(raw: DataFrame, silver: DataFrame, gold: DataFram
     return _unpivot(stats, _baseline_structs() + _cross_layer_structs())
 
 
+def cross_layer_stats(raw_rows: int, silver: DataFrame, gold: DataFrame, *extra: DataFrame) -> DataFrame:
+    """One row holding every count of the ten checks (plus any extra one-row frames)."""
+    raw = silver.sparkSession.range(1).select(F.lit(raw_rows).cast("long").alias("raw_rows"))
+    return fold_one_row([raw, silver_stats(silver), gold_stats(gold), *extra])
+
+
+def cross_layer_check_array() -> Column:
+    """The ten checks as an array of (check_name, passed, observed) over a stats row."""
+    return F.array(*(_baseline_structs() + _cross_layer_structs()))
+
+
 def cross_layer_checks_from_counts(raw_rows: int, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """The ten checks when the raw batch size is already known."""
-    raw = silver.sparkSession.range(1).select(F.lit(raw_rows).cast("long").alias("raw_rows"))
-    stats = fold_one_row([raw, silver_stats(silver), gold_stats(gold)])
-    return _unpivot(stats, _baseline_structs() + _cross_layer_structs())
+    return _unpivot(cross_layer_stats(raw_rows, silver, gold), _baseline_structs() + _cross_layer_structs())
 
 
 def tlc_quality_checks(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Eight checks of the raw-file load; ``observed`` counts rows or repeated keys."""
+    return _unpivot(tlc_stats(bronze, silver, gold), tlc_check_structs())
+
+
+def tlc_stats(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """One row with every count of the eight raw-file checks, layer sizes included."""
     b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
     s = silver.agg(
         F.count(F.lit(1)).alias("silver_rows"),
@@ -192,8 +206,11 @@ def tlc_quality_checks(bronze: DataFrame, silver: DataFrame, gold: DataFrame) ->
         gold.groupBy("pickup_date", "pickup_location_id").agg(F.count(F.lit(1)).alias("n"))
         .agg(F.count_if(F.col("n") > 1).alias("repeated_keys"))
     )
-    stats = fold_one_row([b, s, dup_ids, dup_keys])
+    g = gold.agg(F.count(F.lit(1)).alias("gold_rows"))
+    return fold_one_row([b, s, dup_ids, dup_keys, g])
+
 
+def tlc_check_structs() -> list[Column]:
     def chk(name: str, c: str, positive: bool) -> Column:
         x = F.col(c)
         return F.struct(
@@ -202,9 +219,7 @@ def tlc_quality_checks(bronze: DataFrame, silver: DataFrame, gold: DataFrame) ->
             x.cast("long").alias("observed"),
         )
 
-    return _unpivot(
-        stats,
-        [
+    return [
             chk("bronze_nonempty", "bronze_rows", True),
             chk("silver_nonempty", "silver_rows", True),
             chk("trip_id_complete", "null_ids", False),
@@ -213,8 +228,7 @@ def tlc_quality_checks(bronze: DataFrame, silver: DataFrame, gold: DataFrame) ->
             chk("positive_duration", "bad_minutes", False),
             chk("locations_complete", "missing_locations", False),
             chk("gold_grain_unique", "repeated_keys", False),
-        ],
-    )
+    ]
 
 
 def quality_gate(checks: DataFrame) -> DataFrame:

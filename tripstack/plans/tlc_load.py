@@ -125,7 +125,7 @@ class TlcLoader:
             results = tlc_checks_rows(self.archive(), self.silver(), self.gold())
             check_rows = [dict(run_id=run_id, source_file=source_file, checked_at_utc=checked_at, **r)
                           for r in results["checks"]]
-            self.store.append(literal_rows(self.spark, check_rows, CHECK_SCHEMA), CHECKS)
+            self.store.append(literal_rows(self.spark, check_rows, CHECK_SCHEMA).coalesce(1), CHECKS)
             failed = sorted(r["check_name"] for r in check_rows if not r["passed"])
             if failed:
                 raise quality.QualityGateError(f"quality checks failed: {failed}")
@@ -138,7 +138,7 @@ class TlcLoader:
                 quality_checks_total=len(check_rows),
                 duration_seconds=round(time.monotonic() - started, 2), status="SUCCEEDED",
             )
-            self.store.append(literal_rows(self.spark, [record], RUN_LOG_SCHEMA), RUN_LOG)
+            self.store.append(literal_rows(self.spark, [record], RUN_LOG_SCHEMA).coalesce(1), RUN_LOG)
             if self.options.export:
                 self.export(run_id)
             return record
@@ -146,23 +146,23 @@ class TlcLoader:
             rows.unpersist()
 
     def export(self, run_id: str) -> None:
-        """Gold by date and location, and this run's checks by name, as headered CSV."""
+        """Gold by date and location, and this run's checks by name, as headered CSV.
+
+        Both are bounded (Gold has one row per date and location whatever the raw
+        volume), so each is written as one sorted file without a global sort.
+        """
         base = f"{EXPORTS}/{run_id}"
-        gold = self.gold().orderBy("pickup_date", "pickup_location_id")
+        gold = self.gold().coalesce(1).sortWithinPartitions("pickup_date", "pickup_location_id")
         gold.write.option("header", True).csv(self.store.path(f"{base}/gold"))
-        checks = self.checks().filter(F.col("run_id") == run_id).orderBy("check_name")
+        checks = self.checks().filter(F.col("run_id") == run_id).coalesce(1).sortWithinPartitions("check_name")
         checks.write.option("header", True).csv(self.store.path(f"{base}/checks"))
 
 
 def tlc_checks_rows(archive: DataFrame, silver: DataFrame, gold: DataFrame) -> dict:
     """The eight checks plus the three layer sizes, in one job."""
-    checks = quality.tlc_quality_checks(archive, silver, gold)
-    row = quality.fold_one_row([
-        checks.agg(F.collect_list(F.struct("check_name", "passed", "observed")).alias("_checks")),
-        archive.agg(F.count(F.lit(1)).alias("bronze_rows")),
-        silver.agg(F.count(F.lit(1)).alias("silver_rows")),
-        gold.agg(F.count(F.lit(1)).alias("gold_rows")),
-    ]).first()
+    row = quality.tlc_stats(archive, silver, gold).select(
+        F.array(*quality.tlc_check_structs()).alias("_checks"), "bronze_rows", "silver_rows", "gold_rows"
+    ).first()
     return dict(
         checks=[c.asDict() for c in row["_checks"]],
         bronze_rows=row["bronze_rows"], silver_rows=row["silver_rows"], gold_rows=row["gold_rows"],

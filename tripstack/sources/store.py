@@ -90,16 +90,19 @@ class LayerStore:
             return empty_frame(self.spark, schema)
 
     def append(self, df: DataFrame, name: str, partition_by: Iterable[str] = ()) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self._writer(df, partition_by).mode("append").parquet(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Iterable[str] = ()) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self._writer(df, partition_by).mode("overwrite").parquet(self.path(name))
+
+    @staticmethod
+    def _writer(df: DataFrame, partition_by: Iterable[str]):
+        """Rebalance before writing: AQE merges small output partitions and splits skewed
+        ones, so each table partition gets few files and a hot value is spread over tasks."""
+        cols = list(partition_by)
+        balanced = df.hint("rebalance", *cols) if cols else df.hint("rebalance")
+        writer = balanced.write
+        return writer.partitionBy(*cols) if cols else writer
 
     def publish_dates(self, df: DataFrame, name: str, emptied: Iterable[dt.date], data_schema: str) -> None:
         """Overwrite the date partitions ``df`` holds and clear the ``emptied`` dates.
@@ -108,7 +111,8 @@ class LayerStore:
         no rows; nothing outside the table's own partition folders is touched.
         """
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", "pickup_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("pickup_date")
             .parquet(self.path(name))
@@ -125,7 +129,8 @@ class LayerStore:
 
     def record(self, rows: Sequence[dict]) -> None:
         """Append ledger records in one write."""
-        self.append(literal_rows(self.spark, rows, LEDGER_SCHEMA), LEDGER)
+        # A run adds at most a few dozen records: one file per append.
+        literal_rows(self.spark, rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(LEDGER))
 
     def attempts(self) -> DataFrame:
         return self.ledger().filter(F.col("record_type") == ATTEMPT).select(
