@@ -151,3 +151,19 @@ def test_upsert_accounting_counts(spark):
     r = incremental.upsert_accounting(raw, current, incoming).first()
     assert (r["incoming_bronze_rows"], r["incoming_valid_unique_trips"], r["incoming_filtered_or_duplicate_rows"],
             r["new_trip_ids"], r["existing_trip_ids_matched"]) == (3, 2, 1, 1, 1)
+
+
+def test_stored_date_stats_sum_to_full_table_counts(spark):
+    ld = loader(spark)
+    ld.load_batch(batch(spark, [trip("A"), trip("B", zone="Zone C")]), "a.csv", at(0))
+    ld.load_batch(batch(spark, [trip("A", pickup="2025-01-05 09:00:00", dropoff="2025-01-05 09:20:00"),
+                                trip("E", pickup="2025-02-01 07:00:00", dropoff="2025-02-01 07:30:00")]),
+                  "b.csv", at(1))
+    stored = quality.totals_from_date_stats(ld.date_stats()).first().asDict()
+    full = quality.fold_one_row([quality.silver_stats(ld.silver()), quality.gold_stats(ld.gold())]).first().asDict()
+    for c in ("silver_rows", "silver_distinct_ids", "null_zone_cells", "gold_rows", "gold_distinct_keys",
+              "gold_trips", "distance_failing", "minutes_failing"):
+        assert stored[c] == full[c], c
+    assert stored["silver_revenue"] == pytest.approx(full["silver_revenue"])
+    assert sorted(r["pickup_month"] for r in ld.date_stats().select("pickup_month").distinct().collect()) == \
+        ["2025-01", "2025-02"]

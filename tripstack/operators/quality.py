@@ -80,7 +80,11 @@ def raw_stats(raw: DataFrame) -> DataFrame:
 
 def silver_stats(silver: DataFrame, key: str = "trip_id") -> DataFrame:
     """Every Silver count the canonical suites use, in one pass."""
-    return silver.agg(
+    return silver.agg(*silver_stats_columns(key))
+
+
+def silver_stats_columns(key: str = "trip_id") -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("silver_rows"),
         # A struct keeps a null ID as one distinct value.
         F.count_distinct(F.struct(key)).alias("silver_distinct_ids"),
@@ -92,23 +96,88 @@ def silver_stats(silver: DataFrame, key: str = "trip_id") -> DataFrame:
             "null_zone_cells"
         ),
         F.sum("revenue").alias("silver_revenue"),
-    )
+    ]
 
 
 def gold_stats(gold: DataFrame, zone: str = "pickup_zone") -> DataFrame:
     """Every Gold count the cross-layer suite uses, in one pass."""
+    return gold.agg(*gold_stats_columns(gold, zone))
+
+
+def gold_stats_columns(gold: DataFrame, zone: str = "pickup_zone") -> list[Column]:
     types = dict(gold.dtypes)
     bad_cells = [F.count_if(_bad_cell(c, types[c])) for c in
                  ("trip_count", "total_revenue", "avg_distance", "avg_trip_minutes", "peak_trip_share")]
     total_bad = bad_cells[0]
     for b in bad_cells[1:]:
         total_bad = total_bad + b
-    return gold.agg(
+    return [
         F.count(F.lit(1)).alias("gold_rows"),
         F.count_distinct(F.struct("pickup_date", zone)).alias("gold_distinct_keys"),
         F.sum("trip_count").alias("gold_trips"),
         F.sum("total_revenue").alias("gold_revenue"),
         total_bad.alias("gold_bad_cells"),
+    ]
+
+
+# Per-date counts behind the ten checks: summing them over dates gives the table totals,
+# because Gold keys contain the date and the canonical upsert keeps each trip ID in one date.
+DATE_STATS_SCHEMA = (
+    "pickup_date date, silver_rows bigint, silver_distinct_ids bigint, distance_not_above_zero bigint, "
+    "distance_failing bigint, minutes_not_above_zero bigint, minutes_failing bigint, null_zone_cells bigint, "
+    "silver_revenue double, gold_rows bigint, gold_distinct_keys bigint, gold_trips bigint, "
+    "gold_revenue double, gold_bad_cells bigint"
+)
+DATE_STATS_COLUMNS = tuple(f.split()[0] for f in DATE_STATS_SCHEMA.split(", "))
+
+
+def date_stats(silver: DataFrame, gold: DataFrame, zone: str = "pickup_zone") -> DataFrame:
+    """Per pickup date, every count of the ten checks (dates present in either layer).
+
+    Distinct keys are counted by a two-level aggregation (per date and key, then
+    per date), which needs no row expansion; a null key counts as one value.
+    """
+    x, m = F.col("trip_distance"), F.col("trip_minutes")
+    by_id = silver.groupBy("pickup_date", "trip_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(x <= 0).alias("a"), F.count_if(_not_positive("trip_distance")).alias("b"),
+        F.count_if(m <= 0).alias("c"), F.count_if(_not_positive("trip_minutes")).alias("d"),
+        (F.count_if(F.col("pickup_zone").isNull()) + F.count_if(F.col("dropoff_zone").isNull())).alias("z"),
+        F.sum("revenue").alias("r"),
+    )
+    s = by_id.groupBy("pickup_date").agg(
+        F.sum("n").alias("silver_rows"), F.count(F.lit(1)).alias("silver_distinct_ids"),
+        F.sum("a").alias("distance_not_above_zero"), F.sum("b").alias("distance_failing"),
+        F.sum("c").alias("minutes_not_above_zero"), F.sum("d").alias("minutes_failing"),
+        F.sum("z").alias("null_zone_cells"), F.sum("r").alias("silver_revenue"),
+    )
+    types = dict(gold.dtypes)
+    bad = None
+    for c in ("trip_count", "total_revenue", "avg_distance", "avg_trip_minutes", "peak_trip_share"):
+        term = F.count_if(_bad_cell(c, types[c]))
+        bad = term if bad is None else bad + term
+    by_key = gold.groupBy("pickup_date", zone).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("trip_count").alias("t"), F.sum("total_revenue").alias("r"),
+        bad.alias("bad"),
+    )
+    g = by_key.groupBy("pickup_date").agg(
+        F.sum("n").alias("gold_rows"), F.count(F.lit(1)).alias("gold_distinct_keys"),
+        F.sum("t").alias("gold_trips"), F.sum("r").alias("gold_revenue"), F.sum("bad").alias("gold_bad_cells"),
+    )
+    both = s.join(g, "pickup_date", "full")
+    zero = {c: 0 for c in DATE_STATS_COLUMNS[1:] if c not in ("silver_revenue", "gold_revenue", "gold_trips")}
+    fields = [f.split() for f in DATE_STATS_SCHEMA.split(", ")]
+    return both.fillna(zero).select(*[F.col(c).cast(t).alias(c) for c, t in fields])
+
+
+def totals_from_date_stats(per_date: DataFrame) -> DataFrame:
+    """One stats row (the shape of ``silver_stats`` plus ``gold_stats``) summed over dates."""
+    return per_date.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in DATE_STATS_COLUMNS[1:]
+          if c not in ("silver_revenue", "gold_revenue", "gold_trips")],
+        F.sum("silver_revenue").alias("silver_revenue"),
+        F.sum("gold_revenue").alias("gold_revenue"),
+        F.sum("gold_trips").alias("gold_trips"),
     )
 
 

@@ -89,6 +89,16 @@ class LayerStore:
                 raise
             return empty_frame(self.spark, schema)
 
+    def exists(self, name: str) -> bool:
+        try:
+            self.spark.read.parquet(self.path(name)).limit(0).collect()
+            return True
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e) \
+                    and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+                raise
+            return False
+
     def append(self, df: DataFrame, name: str, partition_by: Iterable[str] = ()) -> None:
         self._writer(df, partition_by).mode("append").parquet(self.path(name))
 
@@ -104,6 +114,19 @@ class LayerStore:
         writer = balanced.write
         return writer.partitionBy(*cols) if cols else writer
 
+    def publish_partitions(self, df: DataFrame, name: str, column: str, emptied: Iterable[str],
+                           data_schema: str) -> None:
+        """Dynamic overwrite of the ``column`` partitions ``df`` holds; clear the ``emptied`` values."""
+        (
+            df.hint("rebalance", column)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(self.path(name))
+        )
+        for v in sorted(emptied):
+            empty_frame(self.spark, data_schema).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={v}")
+
     def publish_dates(self, df: DataFrame, name: str, emptied: Iterable[dt.date], data_schema: str) -> None:
         """Overwrite the date partitions ``df`` holds and clear the ``emptied`` dates.
 
