@@ -108,8 +108,9 @@ def tlc_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The insert-only row archive after loading every file's rows in landing order."""
     landed = _landed(spark, tables_dir)
     loader = tl.TlcLoader(LayerStore(spark, new_workspace(spark, "tlc-bronze")))
-    for f in tl.landed_files(landed):
-        loader.merge_archive(tl.file_rows(landed, f), f)
+    staged = loader.store.stage_by_key(landed, "landing/archive-run", ["source_file"])
+    for f in tl.landed_files(staged.df):
+        loader.merge_archive(staged.rows(f), f)
     return loader.archive().select(*tlc.ARCHIVE_COLUMNS)
 
 
@@ -220,9 +221,10 @@ def tlc_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     loader = tl.TlcLoader(LayerStore(spark, new_workspace(spark, "tlc-restart")),
                           tl.TlcOptions(stop_hook=stop_after_archive))
+    staged = loader.store.stage_by_key(landed, "landing/first-run", ["source_file"])
     for i, f in enumerate(files):
         state["file"] = f
-        rows = tl.file_rows(landed, f)
+        rows = staged.rows(f)
         if i == 0:
             try:
                 loader.load_file(rows, f, source_exists=False)

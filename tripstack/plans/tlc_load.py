@@ -180,10 +180,15 @@ def file_rows(landed: DataFrame, source_file: str) -> DataFrame:
 
 
 def replay(loader: TlcLoader, landed: DataFrame, files: list[str] | None = None) -> list[dict]:
-    """Load the given files (default: all, in landing order) one run each."""
+    """Load the given files (default: all, in landing order) one run each.
+
+    The landed rows are first written once partitioned by file, so each run
+    reads only its own file's partition.
+    """
+    staged = loader.store.stage_by_key(landed, f"landing/{uuid.uuid4().hex}", ["source_file"])
     out = []
-    for f in files if files is not None else landed_files(landed):
-        out.append(loader.load_file(file_rows(landed, f), f))
+    for f in files if files is not None else landed_files(staged.df):
+        out.append(loader.load_file(staged.rows(f), f))
     return out
 
 

@@ -146,6 +146,16 @@ class LayerStore:
             empty = empty_frame(self.spark, data_schema)
             empty.write.mode("overwrite").parquet(f"{self.path(name)}/pickup_date={d.isoformat()}")
 
+    def stage_by_key(self, df: DataFrame, name: str, key_columns: Sequence[str]) -> "StagedLanding":
+        """Write landed rows once, partitioned by a hash of ``key_columns``.
+
+        Each batch of a replay then reads only its own partition instead of
+        filtering the whole landed table once per batch.
+        """
+        keyed = df.withColumn("_batch_hash", F.xxhash64(*key_columns))
+        self.overwrite(keyed, name, ["_batch_hash"])
+        return StagedLanding(self.spark.read.parquet(self.path(name)), tuple(key_columns))
+
     # -- run ledger --------------------------------------------------------------------
     def ledger(self) -> DataFrame:
         return self.read(LEDGER, LEDGER_SCHEMA)
@@ -192,6 +202,22 @@ class LayerStore:
         ).select("attempt_id", "affected_dates")
 
 
+class StagedLanding:
+    """Landed rows partitioned by batch key hash; :meth:`rows` prunes to one batch."""
+
+    def __init__(self, df: DataFrame, key_columns: tuple[str, ...]):
+        self.df = df
+        self.key_columns = key_columns
+
+    def rows(self, *key_values) -> DataFrame:
+        probe = self.df.sparkSession.range(1).select(
+            F.xxhash64(*[F.lit(v) for v in key_values]).alias("h")).first()["h"]
+        cond = F.col("_batch_hash") == F.lit(probe)
+        for c, v in zip(self.key_columns, key_values):
+            cond = cond & (F.col(c) == F.lit(v))
+        return self.df.filter(cond).drop("_batch_hash")
+
+
 def without_partition_column(schema: str) -> str:
     return ", ".join(f for f in schema.split(", ") if not f.startswith("pickup_date "))
 
