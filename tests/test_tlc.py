@@ -84,3 +84,18 @@ def test_missing_source_writes_nothing(spark):
     except tl.SourceMissingError:
         pass
     assert ld.archive().count() == 0 and ld.run_log().count() == 0
+
+
+def test_stored_date_stats_match_full_checks(spark):
+    from tripstack.operators import quality
+
+    a = rows(spark, [rec("/t/2025-01/a.parquet", L0), rec("/t/2025-01/a.parquet", L0, pu=dt.datetime(2025, 1, 6, 9, 0),
+                                                         do=dt.datetime(2025, 1, 6, 9, 30))])
+    b = rows(spark, [rec("/t/2025-02/b.parquet", L0 + dt.timedelta(days=1), pu=dt.datetime(2025, 2, 1, 7, 0),
+                         do=dt.datetime(2025, 2, 1, 7, 10), pul=None)])
+    ld = tl.TlcLoader(LayerStore(spark, new_workspace(spark, "test-tlc")), tl.TlcOptions(export=False))
+    ld.load_file(a, "/t/2025-01/a.parquet")
+    ld.load_file(b, "/t/2025-02/b.parquet")
+    full = {r["check_name"]: r["observed"] for r in quality.tlc_quality_checks(ld.archive(), ld.silver(), ld.gold()).collect()}
+    last = {r["check_name"]: r["observed"] for r in ld.checks().filter(F.col("source_file") == "/t/2025-02/b.parquet").collect()}
+    assert last == full and full["silver_nonempty"] == 2 and full["bronze_nonempty"] == 3

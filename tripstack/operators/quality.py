@@ -279,6 +279,42 @@ def tlc_stats(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFram
     return fold_one_row([b, s, dup_ids, dup_keys, g])
 
 
+# Per-date counts behind the eight raw-file checks; the trip key contains the pickup time,
+# so an ID never spans two dates and per-date repeated-ID counts sum to the table's.
+TLC_DATE_STATS_SCHEMA = (
+    "pickup_date date, silver_rows bigint, null_ids bigint, repeated_ids bigint, bad_distance bigint, "
+    "bad_minutes bigint, missing_locations bigint, gold_rows bigint, repeated_keys bigint"
+)
+TLC_DATE_STATS_COLUMNS = tuple(f.split()[0] for f in TLC_DATE_STATS_SCHEMA.split(", "))
+
+
+def tlc_date_stats(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per pickup date, the Silver and Gold counts of the eight raw-file checks."""
+    by_id = silver.groupBy("pickup_date", "trip_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("trip_distance") <= 0).alias("a"),
+        F.count_if(F.col("trip_minutes") <= 0).alias("b"),
+        F.count_if(F.col("pickup_location_id").isNull() | F.col("dropoff_location_id").isNull()).alias("c"),
+    )
+    s = by_id.groupBy("pickup_date").agg(
+        F.sum("n").alias("silver_rows"),
+        F.sum(F.when(F.col("trip_id").isNull(), F.col("n")).otherwise(0)).alias("null_ids"),
+        F.count_if(F.col("n") > 1).alias("repeated_ids"),
+        F.sum("a").alias("bad_distance"), F.sum("b").alias("bad_minutes"), F.sum("c").alias("missing_locations"),
+    )
+    by_key = gold.groupBy("pickup_date", "pickup_location_id").agg(F.count(F.lit(1)).alias("n"))
+    g = by_key.groupBy("pickup_date").agg(F.sum("n").alias("gold_rows"), F.count_if(F.col("n") > 1).alias("repeated_keys"))
+    fields = [f.split() for f in TLC_DATE_STATS_SCHEMA.split(", ")]
+    both = s.join(g, "pickup_date", "full").fillna(0)
+    return both.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
+
+
+def tlc_totals(bronze_rows: DataFrame, per_date: DataFrame) -> DataFrame:
+    """One row of the eight checks' counts: archive rows plus per-date counts summed."""
+    sums = per_date.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in TLC_DATE_STATS_COLUMNS[1:]])
+    return fold_one_row([bronze_rows, sums])
+
+
 def tlc_check_structs() -> list[Column]:
     def chk(name: str, c: str, positive: bool) -> Column:
         x = F.col(c)

@@ -39,6 +39,7 @@ SILVER = "silver"
 GOLD = "gold"
 CHECKS = "quality_results"
 RUN_LOG = "run_log"
+DATE_STATS = "date_stats"
 EXPORTS = "exports"
 
 CHECK_SCHEMA = "run_id string, source_file string, check_name string, passed boolean, observed bigint, checked_at_utc timestamp"
@@ -73,6 +74,7 @@ class TlcLoader:
         self.store = store
         self.spark: SparkSession = store.spark
         self.options = options or TlcOptions()
+        self._stats_ready = False
 
     def archive(self) -> DataFrame:
         return self.store.read(ARCHIVE, ARCHIVE_STORED_SCHEMA)
@@ -122,7 +124,7 @@ class TlcLoader:
             incoming.unpersist()
 
             checked_at = self.options.clock()
-            results = tlc_checks_rows(self.archive(), self.silver(), self.gold())
+            results = self._checks_for(dates)
             check_rows = [dict(run_id=run_id, source_file=source_file, checked_at_utc=checked_at, **r)
                           for r in results["checks"]]
             self.store.append(literal_rows(self.spark, check_rows, CHECK_SCHEMA).coalesce(1), CHECKS)
@@ -145,6 +147,40 @@ class TlcLoader:
         finally:
             rows.unpersist()
 
+    def date_stats(self) -> DataFrame:
+        """Stored per-date check counts; built once from the layers when a store has none."""
+        if not self._stats_ready:
+            if not self.store.exists(DATE_STATS) and self.store.exists(SILVER):
+                built = quality.tlc_date_stats(self.silver(), self.gold())
+                self.store.overwrite(built.withColumn("pickup_month", F.date_format("pickup_date", "yyyy-MM")),
+                                     DATE_STATS, ["pickup_month"])
+            self._stats_ready = True
+        return self.store.read(DATE_STATS, quality.TLC_DATE_STATS_SCHEMA + ", pickup_month string")
+
+    def _checks_for(self, dates: list) -> dict:
+        """The eight checks after a file: fresh counts of its dates, stored counts of the others.
+
+        The refreshed per-date counts are then stored for the months holding those dates.
+        """
+        in_dates = date_list_filter(dates)
+        months = sorted({d.strftime("%Y-%m") for d in dates})
+        stored = self.date_stats()
+        fresh = quality.tlc_date_stats(self.silver().filter(in_dates), self.gold().filter(in_dates))
+        others = stored.filter(date_list_filter(dates, keep=False)).select(*quality.TLC_DATE_STATS_COLUMNS)
+        bronze = self.archive().agg(F.count(F.lit(1)).alias("bronze_rows"))
+        row = quality.tlc_totals(bronze, others.unionByName(fresh)).select(
+            F.array(*quality.tlc_check_structs()).alias("_checks"), "bronze_rows", "silver_rows", "gold_rows"
+        ).first()
+        if months:
+            keep = stored.filter(F.col("pickup_month").isin(months)).filter(
+                date_list_filter(dates, keep=False)).select(*quality.TLC_DATE_STATS_COLUMNS)
+            new = keep.unionByName(fresh).withColumn("pickup_month", F.date_format("pickup_date", "yyyy-MM"))
+            self.store.publish_partitions(new, DATE_STATS, "pickup_month", (), quality.TLC_DATE_STATS_SCHEMA)
+        return dict(
+            checks=[c.asDict() for c in row["_checks"]],
+            bronze_rows=row["bronze_rows"], silver_rows=row["silver_rows"], gold_rows=row["gold_rows"],
+        )
+
     def export(self, run_id: str) -> None:
         """Gold by date and location, and this run's checks by name, as headered CSV.
 
