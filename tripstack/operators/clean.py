@@ -51,7 +51,6 @@ SILVER_SCHEMA = (
 )
 SILVER_COLUMNS = tuple(f.split()[0] for f in SILVER_SCHEMA.split(", "))
 
-TYPED_COLUMNS = SILVER_COLUMNS[:10]
 
 
 def coerce_trip_records(raw: DataFrame) -> DataFrame:

@@ -245,11 +245,6 @@ def cross_layer_check_array() -> Column:
     return F.array(*(_baseline_structs() + _cross_layer_structs()))
 
 
-def cross_layer_checks_from_counts(raw_rows: int, silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """The ten checks when the raw batch size is already known."""
-    return _unpivot(cross_layer_stats(raw_rows, silver, gold), _baseline_structs() + _cross_layer_structs())
-
-
 def tlc_quality_checks(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Eight checks of the raw-file load; ``observed`` counts rows or repeated keys."""
     return _unpivot(tlc_stats(bronze, silver, gold), tlc_check_structs())
@@ -343,10 +338,3 @@ def quality_gate(checks: DataFrame) -> DataFrame:
         F.coalesce(F.bool_and(ok), F.lit(True)).alias("gate_passed"),
         F.sort_array(F.collect_list(F.when(~ok, F.col("check_name")))).alias("failed_checks"),
     )
-
-
-def enforce_gate(checks_rows: Sequence) -> None:
-    """Raise :class:`QualityGateError` naming the failed checks of collected check rows."""
-    failed = sorted(r["check_name"] for r in checks_rows if not r["passed"])
-    if failed:
-        raise QualityGateError(f"quality checks failed: {failed}")

@@ -194,17 +194,6 @@ class TlcLoader:
         checks.write.option("header", True).csv(self.store.path(f"{base}/checks"))
 
 
-def tlc_checks_rows(archive: DataFrame, silver: DataFrame, gold: DataFrame) -> dict:
-    """The eight checks plus the three layer sizes, in one job."""
-    row = quality.tlc_stats(archive, silver, gold).select(
-        F.array(*quality.tlc_check_structs()).alias("_checks"), "bronze_rows", "silver_rows", "gold_rows"
-    ).first()
-    return dict(
-        checks=[c.asDict() for c in row["_checks"]],
-        bronze_rows=row["bronze_rows"], silver_rows=row["silver_rows"], gold_rows=row["gold_rows"],
-    )
-
-
 def landed_files(landed: DataFrame) -> list[str]:
     """Distinct files of a landed table in landing order."""
     rows = landed.groupBy("source_file").agg(F.min("landed_at").alias("t")).orderBy("t", "source_file").collect()
