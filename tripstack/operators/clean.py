@@ -53,10 +53,13 @@ SILVER_COLUMNS = tuple(f.split()[0] for f in SILVER_SCHEMA.split(", "))
 
 
 
-def coerce_trip_records(raw: DataFrame) -> DataFrame:
-    """Type every raw row: unparseable text and non-finite numbers become null; no row is dropped."""
+def coerce_trip_records(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Type every raw row: unparseable text and non-finite numbers become null; no row is dropped.
+
+    ``carry`` names extra columns passed through unchanged.
+    """
     require_columns(raw, REQUIRED_COLUMNS)
-    keep = [c for c in LINE_COLUMNS if c in raw.columns]
+    keep = [c for c in LINE_COLUMNS if c in raw.columns] + list(carry)
     payment = F.col("payment_type") if "payment_type" in raw.columns else F.lit(None)
     return raw.select(
         *keep,
@@ -112,7 +115,11 @@ def keep_last_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFram
 
 def clean_trips(raw: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
     """Raw canonical rows -> one clean trip per ``trip_id`` (its last valid row)."""
-    coerced = coerce_trip_records(raw)
+    return clean_coerced(coerce_trip_records(raw), order)
+
+
+def clean_coerced(coerced: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
+    """Coerced rows -> one clean trip per ``trip_id`` (its last valid row)."""
     valid = coerced.filter(is_valid_trip())
     order = [c for c in order if c in valid.columns]
     latest = keep_last_per_key(valid, "trip_id", order)
