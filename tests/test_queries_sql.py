@@ -15,7 +15,7 @@ JOBS = [
                "daily_patterns", "zone_performance", "top_zones", "latest_gold_rows", "silver_operations_overview",
                "baseline_quality_checks", "cross_layer_quality_checks", "quality_gate"]),
     (mart, ["staging_trips", "daily_zone_mart_full", "mart_lookback_rows", "daily_zone_mart_incremental",
-            "mart_column_tests", "mart_grain_test", "silver_duplicate_ids"]),
+            "mart_column_tests", "mart_grain_test", "silver_duplicate_ids", "mart_refresh_drift"]),
     (health, ["batch_accounting", "snapshot_profile", "snapshot_reconciliation", "data_freshness",
               "run_freshness", "quality_pass_rate", "quality_detail", "quality_rollup", "latest_attempt",
               "audit_validation"]),

@@ -110,3 +110,38 @@ def silver_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 SILVER_DUPLICATE_IDS_SQL = """
 SELECT trip_id, CAST(count(*) AS BIGINT) AS row_count
 FROM silver_trips WHERE trip_id IS NOT NULL GROUP BY trip_id HAVING count(*) > 1"""
+
+
+def mart_refresh_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys where the 62-day incremental refresh of the stored mart differs from a full rebuild."""
+    return mart_ops.refresh_drift(_staging(spark, tables_dir), _stored_mart(spark, tables_dir))
+
+
+MART_REFRESH_DRIFT_SQL = f"""
+WITH staging AS ({STAGING_TRIPS_SQL}),
+full_mart AS ({gold_from('staging', rounded=True, count_rows=True)}),
+fresh AS ({gold_from(f"staging WHERE pickup_date >= {_CUTOFF}", rounded=True, count_rows=True)}),
+incr_rows AS (
+  SELECT * FROM zone_day_metrics m
+  WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.pickup_date = m.pickup_date AND f.pickup_zone = m.pickup_zone)
+  UNION ALL SELECT * FROM fresh
+),
+incr AS (
+  SELECT pickup_date, pickup_zone, count(*) AS n, sum(trip_count) AS t, sum(total_revenue) AS r
+  FROM incr_rows GROUP BY pickup_date, pickup_zone
+),
+joined AS (
+  SELECT coalesce(i.pickup_date, f.pickup_date) AS pickup_date,
+         CASE WHEN i.n IS NOT NULL THEN i.pickup_zone ELSE f.pickup_zone END AS pickup_zone,
+         i.n, i.t, i.r, f.trip_count AS ft, f.total_revenue AS fr, f.trip_count IS NOT NULL AS in_full
+  FROM incr i FULL JOIN full_mart f
+    ON i.pickup_date IS NOT DISTINCT FROM f.pickup_date AND i.pickup_zone IS NOT DISTINCT FROM f.pickup_zone
+)
+SELECT pickup_date, pickup_zone,
+       CASE WHEN n IS NULL THEN 'missing_in_incremental' WHEN NOT in_full THEN 'stale_key'
+            WHEN n > 1 THEN 'duplicate_rows' ELSE 'value_mismatch' END AS drift,
+       CAST(coalesce(n, 0) AS BIGINT) AS incremental_rows, CAST(t AS BIGINT) AS incremental_trip_count,
+       CAST(ft AS BIGINT) AS full_trip_count, r AS incremental_revenue, fr AS full_revenue
+FROM joined
+WHERE n IS NULL OR NOT in_full OR n > 1 OR t IS DISTINCT FROM ft
+   OR coalesce(abs(r - fr) > 0.005, r IS DISTINCT FROM fr)"""

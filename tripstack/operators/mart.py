@@ -130,3 +130,48 @@ def duplicate_keys(silver: DataFrame, key: str = "trip_id") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("row_count"))
         .filter(F.col("row_count") > 1)
     )
+
+
+def refresh_drift(staging: DataFrame, mart: DataFrame) -> DataFrame:
+    """Keys where the incrementally refreshed mart differs from a full rebuild of it.
+
+    ``drift`` is ``missing_in_incremental`` (the rebuild has the key, the refresh
+    does not), ``stale_key`` (the refresh keeps a key the rebuild lacks),
+    ``duplicate_rows`` (the refresh holds the key more than once) or
+    ``value_mismatch`` (trip count or revenue differ by more than half a cent).
+    Keys compare null-safely; keys that agree are left out.
+    """
+    incremental = incremental_mart(staging, mart).groupBy("pickup_date", "pickup_zone").agg(
+        F.count(F.lit(1)).alias("incremental_rows"),
+        F.sum("trip_count").alias("incremental_trip_count"),
+        F.sum("total_revenue").alias("incremental_revenue"),
+    )
+    full = mart_aggregate(staging).select(
+        F.col("pickup_date").alias("_d"), F.col("pickup_zone").alias("_z"),
+        F.col("trip_count").alias("full_trip_count"), F.col("total_revenue").alias("full_revenue"),
+        F.lit(True).alias("_in_full"),
+    )
+    on = F.col("pickup_date").eqNullSafe(F.col("_d")) & F.col("pickup_zone").eqNullSafe(F.col("_z"))
+    both = incremental.join(full, on, "full")
+    in_incr = F.col("incremental_rows").isNotNull()
+    in_full = F.col("_in_full").isNotNull()
+    differs = ~F.col("incremental_trip_count").eqNullSafe(F.col("full_trip_count")) | F.coalesce(
+        F.abs(F.col("incremental_revenue") - F.col("full_revenue")) > 0.005,
+        ~F.col("incremental_revenue").eqNullSafe(F.col("full_revenue")),
+    )
+    drift = (
+        F.when(~in_incr, F.lit("missing_in_incremental"))
+        .when(~in_full, F.lit("stale_key"))
+        .when(F.col("incremental_rows") > 1, F.lit("duplicate_rows"))
+        .when(differs, F.lit("value_mismatch"))
+    )
+    return both.select(
+        F.coalesce("pickup_date", "_d").alias("pickup_date"),
+        F.when(in_incr, F.col("pickup_zone")).otherwise(F.col("_z")).alias("pickup_zone"),
+        drift.alias("drift"),
+        F.coalesce(F.col("incremental_rows"), F.lit(0)).cast("long").alias("incremental_rows"),
+        F.col("incremental_trip_count").cast("long"),
+        F.col("full_trip_count").cast("long"),
+        "incremental_revenue",
+        "full_revenue",
+    ).filter(F.col("drift").isNotNull())
