@@ -17,15 +17,12 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for stored layers and lineage cuts, read from the session."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    """Shared folder for stored layers and lineage cuts, read from the session.
+
+    Only a local session with no setting gets a folder of its own (see
+    :func:`ensure_checkpoint_dir`); a cluster session must name a shared folder.
+    """
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
