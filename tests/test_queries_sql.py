@@ -30,7 +30,7 @@ def test_query_matches_sql(spark, module, name, dataset):
     tables = data_dir(dataset)
     got = getattr(module, name)(spark, tables)
     expected = duckdb_rows(tables, getattr(module, name.upper() + "_SQL"))
-    # Rounded means that sit on a tie after summation in a different order may differ by one unit.
+    # Rounded outputs may sit on a decimal tie; allow one unit in the last kept place.
     assert_same_rows(got, expected, rounded_places=2 if name in ROUNDED else None)
 
 

@@ -118,6 +118,20 @@ def round_half_away(x: Column | str, places: int) -> Column:
     return F.when(F.abs(v) < F.lit(_ROUNDING_LIMIT), rounded).otherwise(v)
 
 
+def exact_mean(x: Column | str) -> Column:
+    """Mean whose value does not depend on summation order (an aggregate expression).
+
+    Values are summed as ``decimal(38,9)`` (exact), the sum becomes a double and
+    is divided by the count: each step is a correctly rounded operation.  Values
+    too large for the decimal fall back to the plain double mean.
+    """
+    v = _col(x)
+    as_dec = v.try_cast("decimal(38,9)")
+    exact = F.try_divide(F.sum(as_dec).cast("double"), F.count(v).cast("double"))
+    overflow = F.count_if(v.isNotNull() & as_dec.isNull()) > 0
+    return F.when(overflow, F.avg(v)).otherwise(exact)
+
+
 def utc_text(ts: Column | str, session_zone: str, fmt: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> Column:
     """Render an instant as UTC wall-clock text whatever the session time zone."""
     wall = F.convert_timezone(F.lit(session_zone), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))

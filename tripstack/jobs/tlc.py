@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.jobs.sql_parts import half_up
+from tripstack.jobs.sql_parts import exact_mean, half_up
 from tripstack.operators import tlc
 from tripstack.plans import tlc_load as tl
 from tripstack.session import new_workspace
@@ -98,8 +98,8 @@ TLC_SILVER_CANDIDATES_SQL = f"WITH {_CANDIDATES_SQL} SELECT * FROM candidates"
 def _gold_sql(source: str) -> str:
     return f"""
 SELECT pickup_date, pickup_location_id, CAST(count(*) AS BIGINT) AS trip_count,
-       {half_up('sum(revenue)', 2)} AS total_revenue, {half_up('avg(trip_distance)', 2)} AS avg_distance,
-       {half_up('avg(trip_minutes)', 2)} AS avg_trip_minutes,
+       {half_up('sum(revenue)', 2)} AS total_revenue, {half_up(exact_mean('trip_distance'), 2)} AS avg_distance,
+       {half_up(exact_mean('trip_minutes'), 2)} AS avg_trip_minutes,
        {half_up('avg(CAST(is_peak AS DOUBLE))', 4)} AS peak_trip_share
 FROM {source} GROUP BY pickup_date, pickup_location_id"""
 

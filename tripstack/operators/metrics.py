@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstack.functions import round_half_away
+from tripstack.functions import exact_mean, round_half_away
 
 GOLD_SCHEMA = (
     "pickup_date date, pickup_zone string, trip_count bigint, total_revenue double, "
@@ -44,11 +44,14 @@ def daily_zone_aggregate(
     if drop_null_keys:
         src = src.filter(F.col("pickup_date").isNotNull() & F.col(zone).isNotNull())
     trip_count = F.count(F.lit(1)) if count_rows else F.count("trip_id")
+    # Rounded means use an order-independent mean, so a value on a rounding tie rounds the same way
+    # however the work was split.
+    mean = exact_mean if rounded else F.avg
     agg = src.groupBy("pickup_date", zone).agg(
         trip_count.cast("long").alias("trip_count"),
         F.sum("revenue").alias("total_revenue"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.avg("trip_minutes").alias("avg_trip_minutes"),
+        mean("trip_distance").alias("avg_distance"),
+        mean("trip_minutes").alias("avg_trip_minutes"),
         F.avg(F.col("is_peak").cast("double")).alias("peak_trip_share"),
     )
     if rounded:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions import (
+    exact_mean,
     finite_or_null,
     is_peak,
     record_hash,
@@ -176,8 +177,8 @@ def location_aggregate(silver: DataFrame) -> DataFrame:
     agg = silver.groupBy("pickup_date", "pickup_location_id").agg(
         F.count(F.lit(1)).cast("long").alias("trip_count"),
         F.sum("revenue").alias("total_revenue"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.avg("trip_minutes").alias("avg_trip_minutes"),
+        exact_mean("trip_distance").alias("avg_distance"),
+        exact_mean("trip_minutes").alias("avg_trip_minutes"),
         F.avg(F.col("is_peak").cast("double")).alias("peak_trip_share"),
     )
     agg = agg.withColumns({c: round_half_away(c, n) for c, n in SERVING_ROUNDING.items()})
