@@ -73,7 +73,7 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
 
 
 def _hash_long_word(data: np.ndarray, values: np.ndarray) -> np.uint64:
-    """Hash of one word longer than a slice; it equals no hash of a short word by construction of its parts."""
+    """Hash of one word longer than a slice."""
     total = np.uint64(len(data))
     for at in range(0, len(data), SLICE_BYTES):
         part = data[at : at + SLICE_BYTES]
@@ -81,6 +81,22 @@ def _hash_long_word(data: np.ndarray, values: np.ndarray) -> np.uint64:
     return total
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """64-bit hashes of byte spans given in ascending order, equal for equal bytes."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    at = 0
+    while at < len(starts):
+        base = starts[at]
+        to = int(np.searchsorted(ends, base + SLICE_BYTES, side="right"))
+        if to <= at:
+            hashes[at] = _hash_long_word(data[base : ends[at]], values)
+            at += 1
+            continue
+        hashes[at:to] = _hash_spans(data[base : ends[to - 1]], starts[at:to] - base, ends[at:to] - base, values)
+        at = to
+    return mix(hashes + (ends - starts).astype(np.uint64))
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Split and hash the words of every text; with ``lower``, letters A to Z count as a to z."""
     data, text_bounds = text_bytes(texts)
@@ -94,20 +110,9 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = np.empty(len(starts), dtype=np.uint64)
-    at = 0
-    while at < len(starts):
-        base = starts[at]
-        to = int(np.searchsorted(ends, base + SLICE_BYTES, side="right"))
-        if to <= at:
-            hashes[at] = _hash_long_word(data[base : ends[at]], values)
-            at += 1
-            continue
-        hashes[at:to] = _hash_spans(data[base : ends[to - 1]], starts[at:to] - base, ends[at:to] - base, values)
-        at = to
-    lengths = (ends - starts).astype(np.uint64)
+    hashes = span_hashes(data, starts, ends, values)
     bounds = np.searchsorted(starts, text_bounds)
-    return Words(mix(hashes + lengths), starts, ends, bounds, data, text_bounds)
+    return Words(hashes, starts, ends, bounds, data, text_bounds)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
