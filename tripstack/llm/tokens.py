@@ -17,10 +17,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tripstack.llm.words import span_hashes, text_bytes
+from tripstack.llm.words import bounded_slices, span_hashes, text_bytes
 
 CACHED_PARTS = 1_500_000
-BATCH_BYTES = 8 << 20
 
 #: White space on which text libraries disagree or that is not ASCII; texts that hold any are not cut.
 _UNUSUAL_SPACE = re.compile(
@@ -137,16 +136,6 @@ def encoded_documents(batches: Iterator[pa.RecordBatch], path: str, end_id: int)
                 yield doc_id, np.append(ids[bounds[i] : bounds[i + 1]], np.uint32(end_id))
 
 
-def bounded_slices(batch: pa.RecordBatch, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``size`` bytes of text each, or one longer text."""
-    _, bounds = text_bytes(batch.column("text"))
-    at = 0
-    while at < len(batch):
-        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1)
-        yield batch.slice(at, to - at)
-        at = to
-
-
 def crc32(ids: np.ndarray) -> int:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(np.ascontiguousarray(ids, dtype="<u4"))

@@ -7,6 +7,7 @@ than many short ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,9 +36,12 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: Bytes outside words of letters, digits and non-ASCII characters.
+PUNCTUATION = np.ones(256, dtype=bool)
+PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_LOWER_VALUES = _BYTE_VALUES.copy()
-_LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
+LOWER_VALUES = _BYTE_VALUES.copy()
+LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 _UP = _powers(_BASE, SLICE_BYTES + 1)
 _DOWN = _powers(pow(_BASE, -1, 1 << 64), SLICE_BYTES + 1)
 
@@ -97,11 +101,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix(hashes + (ends - starts).astype(np.uint64))
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
+def split_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = _SPACE) -> Words:
     """Split and hash the words of every text; with ``lower``, letters A to Z count as a to z."""
     data, text_bounds = text_bytes(texts)
-    values = _LOWER_VALUES if lower else _BYTE_VALUES
-    inside = ~_SPACE[data]
+    values = LOWER_VALUES if lower else _BYTE_VALUES
+    inside = ~separators[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
@@ -115,6 +119,16 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(hashes, starts, ends, bounds, data, text_bounds)
 
 
+def bounded_slices(batch: pa.RecordBatch, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``size`` bytes of ``text`` each, or one longer text."""
+    _, bounds = text_bytes(batch.column("text"))
+    at = 0
+    while at < len(batch):
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive values; entry i covers ``hashes[i:i + size]``.
 
