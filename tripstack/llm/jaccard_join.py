@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.llm.components import connected_components
+from tripstack.llm.exchange import bucket_count, pack, shared_values, slice_id
 from tripstack.llm.words import bounded_slices, mix, split_words, window_hashes
 from tripstack.session import new_workspace
 from tripstack.sources.tables import read_table
@@ -32,7 +33,7 @@ from tripstack.sources.tables import read_table
 SHINGLE_WORDS = 3
 SIMILAR, OF = 90, 100  # linked when OF * intersection >= SIMILAR * union
 COUNTED = np.uint64(1 << 62)  # shingles below this value are counted across the corpus
-FREQUENT = 64  # sets that hold a frequent shingle, at least
+FREQUENT = 64  # texts that hold a frequent shingle, at least
 BLOCK_SHINGLES = 4_000_000
 
 
@@ -64,29 +65,16 @@ def class_counts(n: int) -> set[int]:
     return {1 << k for k in range(max(1, least // 4).bit_length() - 1, max(1, most // 4).bit_length())}
 
 
-def _binary(values: np.ndarray) -> bytes:
-    return np.ascontiguousarray(values).tobytes()
-
-
-def _dealt(keys: np.ndarray, n: int, *columns: np.ndarray) -> pa.RecordBatch:
-    """Rows of packed columns, one for each of ``n`` buckets that ``keys`` fall into."""
-    bucket = (keys % np.uint64(n)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    which, first = np.unique(bucket[order], return_index=True)
-    parts = [[_binary(x) for x in np.split(c[order], first[1:])] for c in columns] if len(which) else [[] for _ in columns]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(which, pa.int64()), *(pa.array(p, pa.binary()) for p in parts)], ["bucket", *"abc"[: len(columns)]]
-    )
-
-
-def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), dtype=kind)
-
-
 def describe_sets(documents: DataFrame) -> DataFrame:
-    """doc_id, set (null without words), n_shingles, n_counted and the doc's counted shingles, packed."""
+    """What is known about the sets of each slice of documents, one row per slice.
+
+    doc_id, set (null without words), n_shingles, counts and plain have one entry per document. ``values``
+    holds the counted shingles of all of them, ``plain`` the first shingles by value of sets that have too
+    few counted ones.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = 0
         for batch in batches:
             for rows in bounded_slices(batch):
                 sets = list(shingle_sets(rows.column("text")))
@@ -95,64 +83,30 @@ def describe_sets(documents: DataFrame) -> DataFrame:
                     s[: may_miss(len(s)) + 1] if len(c) <= may_miss(len(s)) + max(class_counts(len(s))) else s[:0]
                     for s, c in zip(sets, counted, strict=True)
                 ]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column("doc_id").cast(pa.int64()),
-                        pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([len(c) for c in counted], pa.int64()),
-                        pa.array([_binary(c) for c in counted], pa.binary()),
-                        pa.array([_binary(p) for p in plain], pa.binary()),
-                    ],
-                    names,
-                )
-
-    names = ["doc_id", "set", "n_shingles", "n_counted", "counted", "plain"]
+                row = {
+                    "slice": slice_id(number),
+                    "doc_id": rows.column("doc_id").to_pylist(),
+                    "set": [set_id(s) if len(s) else None for s in sets],
+                    "n_shingles": [len(s) for s in sets],
+                    "counts": [len(c) for c in counted],
+                    "plain": [pack(p) for p in plain],
+                    "values": pack(np.concatenate(counted)),
+                }
+                yield pa.RecordBatch.from_pylist([row], schema=schema)
+                number += 1
+
+    longs = pa.list_(pa.int64())
+    schema = pa.schema(
+        [("slice", pa.int64()), ("doc_id", longs), ("set", longs), ("n_shingles", longs), ("counts", longs),
+         ("plain", pa.list_(pa.binary())), ("values", pa.binary())]
+    )
     return documents.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, set long, n_shingles long, n_counted long, counted binary, plain binary"
+        describe,
+        "slice long, doc_id array<long>, set array<long>, n_shingles array<long>, counts array<long>, "
+        "plain array<binary>, values binary",
     )
 
 
-def shared_shingles(sets: DataFrame, buckets: int) -> DataFrame:
-    """For every set: its counted shingles that other sets hold too, and how many sets hold them.
-
-    ``sets`` has set and counted. Rows travel packed by bucket, first of the shingle, then of the set.
-    """
-
-    def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 5000):
-                rows = batch.slice(at, 5000)
-                values = [np.frombuffer(v, np.uint64) for v in rows.column("counted").to_pylist()]
-                owner = np.repeat(rows.column("set").to_numpy(zero_copy_only=False), [len(v) for v in values])
-                values = np.concatenate(values)
-                yield _dealt(mix(values), buckets, values, owner)
-
-    def count(table: pa.Table) -> pa.Table:
-        values, owner = _joined(table, "a", np.uint64), _joined(table, "b", np.int64)
-        order = np.lexsort((owner, values))
-        values, owner = values[order], owner[order]
-        new = np.ones(len(values), dtype=bool)
-        new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])  # equal sets of several documents
-        values, owner = values[new], owner[new]
-        _, which, times = np.unique(values, return_inverse=True, return_counts=True)
-        held = times[which]
-        keep = held > 1
-        return pa.Table.from_batches([_dealt(mix(owner[keep].astype(np.uint64)), buckets, owner[keep], values[keep], held[keep])])
-
-    def gather(table: pa.Table) -> pa.Table:
-        owner, values, held = _joined(table, "a", np.int64), _joined(table, "b", np.uint64), _joined(table, "c", np.int64)
-        order = np.lexsort((values, held, owner))
-        owner, values, held = owner[order], values[order], held[order]
-        which, first = np.unique(owner, return_index=True)
-        cut = lambda x: pa.array([_binary(v) for v in np.split(x, first[1:])] if len(which) else [], pa.binary())
-        return pa.table({"set": pa.array(which, pa.int64()), "shared": cut(values), "held": cut(held)})
-
-    dealt = sets.select("set", "counted").mapInArrow(by_shingle, "bucket long, a binary, b binary")
-    counted = dealt.groupBy("bucket").applyInArrow(count, "bucket long, a binary, b binary, c binary")
-    return counted.groupBy("bucket").applyInArrow(gather, "set long, shared binary, held binary")
-
-
 def signatures(n: int, n_counted: int, shared: np.ndarray, held: np.ndarray) -> np.ndarray:
     """Index entries of one set from its counted shingles that others hold, rarest first."""
     alone, m = n_counted - len(shared), may_miss(n)
@@ -240,13 +194,14 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def link_sets(documents: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
+def link_sets(documents: DataFrame, slices: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
     """Links (a, b) between different sets that connect everything that is similar."""
     distinct = sets.where("set is not null").groupBy("set").agg(
-        F.min("doc_id").alias("one"), F.first("n_shingles").alias("n_shingles"), F.first("n_counted").alias("n_counted"),
+        F.min("doc_id").alias("one"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("n_counted"),
         F.first("plain").alias("plain"),
     )
-    shared = shared_shingles(sets.where("n_counted > 0"), buckets)
+    shared = shared_values(slices.withColumnRenamed("set", "owners"), buckets)
+    shared = shared.groupBy(F.col("owner").alias("set")).agg(F.first("shared").alias("shared"), F.first("held").alias("held"))
     entries = distinct.join(shared, "set", "left").mapInArrow(_index, "entry long, set long").checkpoint()
     met = entries.groupBy("entry").agg(F.min("set").alias("a"), F.max("set").alias("z")).where("a < z")
     near = connected_components(entries.join(met, "entry").select("a", F.col("set").alias("b")))
@@ -274,7 +229,7 @@ def link_sets(documents: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
                     rows.column("set").to_pylist(), rows.column("tasks").to_pylist(), shingle_sets(rows.column("text")), strict=True
                 ):
                     if len(s) and set_id(s) == name:  # rows may share a doc_id
-                        out += [{"near": t["near"], "task": t["task"], "set": name, "shingles": _binary(s)} for t in tasks]
+                        out += [{"near": t["near"], "task": t["task"], "set": name, "shingles": pack(s)} for t in tasks]
                 yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     schema = pa.schema([("near", pa.int64()), ("task", pa.int64()), ("set", pa.int64()), ("shingles", pa.binary())])
@@ -290,10 +245,10 @@ def similar_groups(documents: DataFrame, folder: str) -> DataFrame:
     What is known about each document's set is written once to the new ``folder``.
     """
     spark = documents.sparkSession
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     describe_sets(documents).write.parquet(folder)
-    sets = spark.read.parquet(folder)
-    groups = connected_components(link_sets(documents, sets, buckets))
+    slices = spark.read.parquet(folder)
+    sets = slices.select(F.inline(F.arrays_zip("doc_id", "set", "n_shingles", "counts", "plain")))
+    groups = connected_components(link_sets(documents, slices, sets, bucket_count(spark)))
     firsts = sets.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first")).join(
         groups.withColumnRenamed("node", "set"), "set", "left"
     ).withColumn("component", F.coalesce("component", "set"))
