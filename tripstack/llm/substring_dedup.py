@@ -6,8 +6,9 @@ are first parsed into symbols. Each round names runs of an equal symbol, then pa
 right symbol, by hashes that are the same everywhere. Equal passages therefore get equal symbols, except near
 their ends, where a name depends on words outside the passage.
 
-For every window of 20 words the highest symbol that depends on no other word is its anchor. Equal windows
-have equal anchors, so only windows whose anchor occurs more than once are compared, by their words.
+For every window of 20 words the highest symbol that depends on no other word is its anchor, named by all
+the words that it depends on. Equal windows have equal anchors, so only windows whose anchor occurs more
+than once are compared, by their words.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.llm.exchange import bucket_count, deal, pack, shared_values, slice_id, unpack
-from tripstack.llm.words import Words, bounded_slices, mix, split_words, window_hashes
+from tripstack.llm.words import Words, bounded_slices, mix, run_hashes, split_words, window_hashes
 from tripstack.session import new_workspace
 from tripstack.sources.tables import read_table
 
@@ -31,7 +32,7 @@ ROUNDS = 2
 
 
 class Level(NamedTuple):
-    """Symbols of one round: their names and the words, ``low`` to ``high``, that each depends on."""
+    """Symbols of one round: the words, ``low`` to ``high``, that each depends on, and a hash of those."""
 
     names: np.ndarray
     low: np.ndarray
@@ -75,7 +76,8 @@ def recompress(words: Words, rounds: int = ROUNDS) -> list[Level]:
         names = np.where(paired, mix(names[first] * np.uint64(3) + mix(names[second])), names[first])
         low, high = np.where(paired, low[first], alone_low[first]), np.where(paired, high[second], alone_high[first])
         text = text[first]
-        levels.append(Level(mix(names + np.uint64(r)), low, high))
+        on = run_hashes(words.hashes, np.clip(low, 0, None), np.clip(high, None, len(words.hashes)))
+        levels.append(Level(on, low, high))
     return levels
 
 

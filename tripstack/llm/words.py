@@ -142,3 +142,11 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         out *= np.uint64(_BASE)
         out += hashes[i : i + n]
     return mix(out)
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs ``hashes[start:end]`` of any length, equal for equal runs."""
+    up, down = _powers(_BASE, len(hashes) + 1), _powers(pow(_BASE, -1, 1 << 64), len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
