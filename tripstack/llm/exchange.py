@@ -16,7 +16,7 @@ from tripstack.llm.words import mix
 
 def bucket_count(spark: SparkSession) -> int:
     """Groups that packed values are dealt into: several per shuffle partition, to even out their sizes."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def slice_id(number: int) -> int:
