@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.llm.words import LOWER_VALUES, PUNCTUATION, bounded_slices, span_hashes, split_words
+from tripstack.llm.words import LOWER_VALUES, PUNCTUATION, bounded_slices, mix, span_hashes, split_words
 from tripstack.sources.tables import read_table
 
 #: Labelled documents that the models are trained on at most, taken in the order of a hash of doc_id.
 TRAINING_ROWS = 6_000
-BUCKETS = 1 << 20
+BUCKETS = 1 << 18
 FOLDS = 3
 #: Bytes of the word beginnings that are features beside whole words, for languages that compound and inflect.
 PREFIX_BYTES = (6, 7)
@@ -139,8 +139,27 @@ def train(documents: DataFrame, labels: DataFrame, categories: Sequence[str]) ->
     known = labels.dropna(subset=["doc_id", *categories]).select("doc_id", *categories)
     chosen = known.orderBy(F.xxhash64("doc_id"), *known.columns).limit(TRAINING_ROWS)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most TRAINING_ROWS labels
-    table = sample.orderBy(F.xxhash64("doc_id")).toArrow()
-    return fit_chain(word_rows(table["text"]), [table[c].to_numpy() > 0 for c in categories])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in bounded_slices(batch):
+                x = word_rows(rows.column("text"))
+                order = np.argsort(x.row, kind="stable")
+                parts = np.split(x.bucket[order].astype(np.int32), np.searchsorted(x.row[order], np.arange(1, x.n)))
+                rest = [rows.column(c).cast(pa.int64()) for c in ("doc_id", *categories)]
+                yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in parts], pa.binary()), *rest], names)
+
+    # Only numbers of features come to the driver, for at most TRAINING_ROWS documents.
+    names = ["features", "doc_id", *categories]
+    described = sample.mapInArrow(describe, "features binary, " + ", ".join(f"{n} long" for n in names[1:]))
+    table = described.toArrow()
+    table = table.take(np.argsort(mix(table["doc_id"].to_numpy()), kind="stable"))
+    features = [np.frombuffer(f, np.int32) for f in table["features"].to_pylist()]
+    x = Rows(
+        np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features]),
+        np.concatenate([np.zeros(0, np.int32), *features]), len(features),
+    )
+    return fit_chain(x, [table[c].to_numpy() > 0 for c in categories])
 
 
 def score_documents(documents: DataFrame, models: Sequence[LinearModel], categories: Sequence[str]) -> DataFrame:
