@@ -13,6 +13,7 @@ from tripstack.llm.decontaminate import drop_contaminated
 from tripstack.llm.jaccard_join import similar_groups
 from tripstack.llm.packing import pack_corpus
 from tripstack.llm.secret_scan import redact
+from tripstack.llm.stored import stored
 from tripstack.llm.toxicity import toxicity_scores
 from tripstack.session import new_workspace
 from tripstack.sources.tables import read_table
@@ -61,6 +62,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     folder = new_workspace(spark, "pipeline")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        docs = stored(stage(spark, docs, tables_dir), f"{folder}/{number}")
     return docs

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstack.llm.stored import stored
+
 START, END = "<|im_start|>", "<|im_end|>\n"
 ROLE_NEWLINE = "<|newline|>"
 TRAINED_ROLE = "assistant"
@@ -127,5 +129,4 @@ def summarize_examples(examples: DataFrame) -> DataFrame:
 
 def write_and_summarize(turns: DataFrame, folder: str) -> DataFrame:
     """Write the examples of ``turns`` as Parquet to a new folder and digest what was written."""
-    format_conversations(turns).write.parquet(folder)
-    return summarize_examples(turns.sparkSession.read.parquet(folder))
+    return summarize_examples(stored(format_conversations(turns), folder))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tripstack.llm.components import connected_components
 from tripstack.llm.exchange import bucket_count, pack, shared_values, slice_id
+from tripstack.llm.stored import stored
 from tripstack.llm.words import bounded_slices, mix, split_words, window_hashes
 from tripstack.session import new_workspace
 from tripstack.sources.tables import read_table
@@ -245,8 +246,7 @@ def similar_groups(documents: DataFrame, folder: str) -> DataFrame:
     What is known about each document's set is written once to the new ``folder``.
     """
     spark = documents.sparkSession
-    describe_sets(documents).write.parquet(folder)
-    slices = spark.read.parquet(folder)
+    slices = stored(describe_sets(documents), folder)
     sets = slices.select(F.inline(F.arrays_zip("doc_id", "set", "n_shingles", "counts", "plain")))
     groups = connected_components(link_sets(documents, slices, sets, bucket_count(spark)))
     firsts = sets.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first")).join(

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstack.llm.stored import stored
 from tripstack.llm.tokens import crc32, encoded_documents
 from tripstack.session import new_workspace
 from tripstack.sources.tables import read_table
@@ -109,8 +110,7 @@ def pack_documents(documents: DataFrame, folder: str, tokenizer_file: str, size:
     are packed each; a null doc_id is kept; an empty table gives no rows. The pieces are written to the
     new ``folder`` first, so that their ranks stay the same when a task is run again.
     """
-    cut_pieces(documents, tokenizer_file, size).write.parquet(folder)
-    pieces = documents.sparkSession.read.parquet(folder)
+    pieces = stored(cut_pieces(documents, tokenizer_file, size), folder)
     per_task = pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n")).persist()
     counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

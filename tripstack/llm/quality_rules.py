@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstack.llm.stored import stored
 from tripstack.llm.words import bounded_slices, mix, span_hashes, split_words, window_hashes
 from tripstack.session import new_workspace
 from tripstack.sources.tables import read_table
@@ -191,8 +192,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame, folder: str) -> DataF
     that passes the base test is kept. Statistics are written once to the new ``folder``. Repeated rows
     are judged each, and a null doc_id is judged but never serves as an example.
     """
-    text_statistics(documents).write.parquet(folder)
-    stats = with_ratios(documents.sparkSession.read.parquet(folder)).withColumn("base_failed", base_failed())
+    stats = with_ratios(stored(text_statistics(documents), folder)).withColumn("base_failed", base_failed())
     chosen = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     sample = stats.where("not base_failed").join(F.broadcast(chosen), "doc_id")  # at most TRAINING_ROWS labels
     sample = sample.select("quality", *RATIOS, "n_words").orderBy(F.xxhash64("doc_id")).toPandas()

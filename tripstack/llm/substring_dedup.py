@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.llm.exchange import bucket_count, deal, pack, shared_values, slice_id, unpack
+from tripstack.llm.stored import stored
 from tripstack.llm.words import Words, bounded_slices, mix, run_hashes, split_words, window_hashes
 from tripstack.session import new_workspace
 from tripstack.sources.tables import read_table
@@ -226,8 +227,7 @@ def remove_repeats(documents: DataFrame, folder: str) -> DataFrame:
     """
     spark = documents.sparkSession
     buckets = bucket_count(spark)
-    anchor_slices(documents.where("doc_id is not null")).write.parquet(folder)
-    shared = shared_values(spark.read.parquet(folder), buckets)
+    shared = shared_values(stored(anchor_slices(documents.where("doc_id is not null")), folder), buckets)
     shared = shared.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("shared").alias("shared"))
     # A key that is never null keeps both uses of this join alike, so that Spark shuffles the texts once.
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))
