@@ -167,3 +167,32 @@ def test_stored_date_stats_sum_to_full_table_counts(spark):
     assert stored["silver_revenue"] == pytest.approx(full["silver_revenue"])
     assert sorted(r["pickup_month"] for r in ld.date_stats().select("pickup_month").distinct().collect()) == \
         ["2025-01", "2025-02"]
+
+
+def test_replay_stops_at_a_failed_gate(spark, monkeypatch):
+    ld, tried = loader(spark), []
+
+    def load(rows, source_file, arrived_at):
+        tried.append(source_file)
+        return cl.BatchResult(source_file, arrived_at, "failed" if source_file == "b.csv" else "success",
+                              "QualityGateError" if source_file == "b.csv" else None)
+
+    monkeypatch.setattr(ld, "load_batch", load)
+    landed = batch(spark, [trip("A")], "a.csv", at(0))
+    for hours, name in ((1, "b.csv"), (2, "c.csv")):
+        landed = landed.unionByName(batch(spark, [trip("A")], name, at(hours)))
+    with pytest.raises(quality.QualityGateError):
+        cl.replay(ld, landed)
+    assert tried == ["a.csv", "b.csv"]
+
+
+def test_any_error_is_recorded_as_a_failed_attempt(spark, monkeypatch):
+    ld = loader(spark)
+
+    def broken(*args, **kwargs):
+        raise OSError("disk")
+
+    monkeypatch.setattr(ld.store, "publish_dates", broken)
+    with pytest.raises(OSError):
+        ld.load_batch(batch(spark, [trip("A")], "a.csv", at(0)), "a.csv", at(0))
+    assert ld.attempts().where("status = 'failed' and error_type = 'OSError'").count() == 1

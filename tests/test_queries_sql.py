@@ -38,8 +38,7 @@ def test_health_report_is_one_nested_record(spark):
     rows = health.health_report(spark, data_dir("odd")).collect()
     assert len(rows) == 1
     r = rows[0]
-    assert r["status"] in ("passed", "failed_validation", "snapshot_passed_latest_attempt_unknown")
-    assert isinstance(r["errors"], list) and isinstance(r["warnings"], list)
-    # The dirty sample holds duplicate keys and failed checks, so the report must flag them.
-    assert r["status"] == "failed_validation"
-    assert r["current_snapshot"]["silver_duplicate_trip_ids"] > 0
+    # The dirty sample holds duplicate keys, so the report must flag them.
+    assert r["status"] == "failing"
+    assert "key_repeated" in {f["rule"] for f in r["findings"]}
+    assert r["layers"]["silver_duplicate_trip_ids"] > 0

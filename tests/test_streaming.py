@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.trips import T0, batch, trip
+from tripstack.jobs.streaming import streaming_tlc_bronze
 from tripstack.plans import canonical_load as cl
 from tripstack.session import new_workspace
 from tripstack.sources.store import LayerStore
@@ -52,3 +53,10 @@ def test_stream_resumes_without_loss_or_double_application(spark, tmp_path):
     assert sorted(tuple(r) for r in ld.gold().collect()) == sorted(tuple(r) for r in reference.gold().collect())
     summaries = ld.store.run_summaries().collect()
     assert sorted(r["source_file"] for r in summaries) == ["d1.csv", "d2.csv", "d3.csv"]
+
+
+def test_archive_stream_reads_a_table_of_several_part_files(spark, data_root, tmp_path):
+    landed = spark.read.parquet(f"{data_root}/sf0.001/tlc_records.parquet")
+    landed.repartition(3).write.parquet(str(tmp_path / "tlc_records.parquet"))
+    expected = landed.drop("source_file", "landed_at").distinct().count()
+    assert streaming_tlc_bronze(spark, str(tmp_path)).count() == expected

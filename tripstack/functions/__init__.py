@@ -10,7 +10,6 @@ from tripstack.functions.parsing import (
 from tripstack.functions.trips import (
     PEAK_HOURS,
     content_hashes,
-    exact_mean,
     is_peak,
     pickup_date,
     pickup_hour,
@@ -26,7 +25,6 @@ from tripstack.functions.trips import (
 __all__ = [
     "PEAK_HOURS",
     "content_hashes",
-    "exact_mean",
     "finite_or_null",
     "has_visible_char",
     "is_peak",

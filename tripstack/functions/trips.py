@@ -101,35 +101,9 @@ def content_hashes(columns: Sequence[str]) -> tuple[Column, Column]:
     return F.xxhash64(*parts), F.xxhash64(F.lit("content"), *parts)
 
 
-# Above this magnitude a double has no digits left at the rounded places; it is returned as is.
-_ROUNDING_LIMIT = 1e15
-
-
 def round_half_away(x: Column | str, places: int) -> Column:
-    """Round half away from zero: ``sign(x) * floor(|x| * 10^n + 0.5) / 10^n`` in double arithmetic.
-
-    Every step is a correctly rounded IEEE operation, so any engine evaluating
-    the same formula gets the same double.  Non-finite values pass through.
-    """
-    v = _col(x)
-    scale = float(10 ** places)
-    scaled = F.floor(F.abs(v) * F.lit(scale) + F.lit(0.5)).cast("double")
-    rounded = F.signum(v) * scaled / F.lit(scale)
-    return F.when(F.abs(v) < F.lit(_ROUNDING_LIMIT), rounded).otherwise(v)
-
-
-def exact_mean(x: Column | str) -> Column:
-    """Mean whose value does not depend on summation order (an aggregate expression).
-
-    Values are summed as ``decimal(38,9)`` (exact), the sum becomes a double and
-    is divided by the count: each step is a correctly rounded operation.  Values
-    too large for the decimal fall back to the plain double mean.
-    """
-    v = _col(x)
-    as_dec = v.try_cast("decimal(38,9)")
-    exact = F.try_divide(F.sum(as_dec).cast("double"), F.count(v).cast("double"))
-    overflow = F.count_if(v.isNotNull() & as_dec.isNull()) > 0
-    return F.when(overflow, F.avg(v)).otherwise(exact)
+    """Round half away from zero, at any size; non-finite values pass through."""
+    return F.round(_col(x), places)
 
 
 def utc_text(ts: Column | str, session_zone: str, fmt: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> Column:

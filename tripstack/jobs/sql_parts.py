@@ -75,26 +75,17 @@ admission AS (
 )"""
 
 
-def exact_mean(c: str) -> str:
-    """Order-independent mean (see the library's ``exact_mean``): exact decimal sum, one division."""
-    dec = f"TRY_CAST({c} AS DECIMAL(38, 9))"
-    return (f"(CASE WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND {dec} IS NULL) > 0 THEN avg({c}) "
-            f"ELSE CAST(sum({dec}) AS DOUBLE) / nullif(CAST(count({c}) AS DOUBLE), 0) END)")
-
-
 def half_up(expr: str, places: int) -> str:
-    """Round half away from zero with the library's double formula (see ``round_half_away``)."""
-    scale = f"{float(10 ** places)!r}"
-    return (f"(CASE WHEN abs({expr}) < 1e15 THEN sign({expr}) * CAST(floor(abs({expr}) * {scale} + 0.5) AS DOUBLE)"
-            f" / {scale} ELSE {expr} END)")
+    """Round half away from zero."""
+    return f"round({expr}, {places})"
 
 
 def gold_from(source: str, *, rounded: bool, count_rows: bool = False, drop_null_keys: bool = False) -> str:
     count = "count(*)" if count_rows else "count(trip_id)"
     where = "WHERE pickup_date IS NOT NULL AND pickup_zone IS NOT NULL" if drop_null_keys else ""
     if rounded:
-        cols = (half_up("sum(revenue)", 2), half_up(exact_mean("trip_distance"), 2),
-                half_up(exact_mean("trip_minutes"), 2), half_up("avg(CAST(is_peak AS DOUBLE))", 4))
+        cols = (half_up("sum(revenue)", 2), half_up("avg(trip_distance)", 2),
+                half_up("avg(trip_minutes)", 2), half_up("avg(CAST(is_peak AS DOUBLE))", 4))
     else:
         cols = ("sum(revenue)", "avg(trip_distance)", "avg(trip_minutes)", "avg(CAST(is_peak AS DOUBLE))")
     return f"""

@@ -19,7 +19,7 @@ from tripstack.plans import tlc_load as tl
 from tripstack.session import new_workspace
 from tripstack.sources.store import LayerStore
 from tripstack.sources.tables import read_table
-from tripstack.streaming.loads import canonical_batch_handler, landed_stream, run_until_caught_up, tlc_archive_handler
+from tripstack.streaming.loads import canonical_batch_handler, run_until_caught_up, table_stream, tlc_archive_handler
 
 
 class _Interrupt(RuntimeError):
@@ -54,7 +54,7 @@ def streaming_canonical_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     loader = cl.CanonicalLoader(LayerStore(spark, f"{work}/store"))
     _run_with_restart(
         spark,
-        lambda: landed_stream(spark, tables_dir, schema, "trip_records.parquet"),
+        lambda: table_stream(spark, tables_dir, "trip_records", schema),
         lambda hook: canonical_batch_handler(loader, hook),
         f"{work}/checkpoint",
         max(1, n // 2),
@@ -70,7 +70,7 @@ def streaming_tlc_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     loader = tl.TlcLoader(LayerStore(spark, f"{work}/store"))
     _run_with_restart(
         spark,
-        lambda: landed_stream(spark, tables_dir, landed.schema, "tlc_records.parquet"),
+        lambda: table_stream(spark, tables_dir, "tlc_records", landed.schema),
         lambda hook: tlc_archive_handler(loader, hook),
         f"{work}/checkpoint",
         max(1, n // 2),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions import (
-    exact_mean,
     finite_or_null,
     is_peak,
     record_hash,
@@ -88,7 +87,7 @@ def conform(raw: DataFrame) -> DataFrame:
     cols = []
     for n, t in SOURCE_SCHEMA:
         c = F.col(names[n]) if n in names else F.lit(None)
-        cols.append(c.cast(t).alias(n))
+        cols.append(c.try_cast(t).alias(n))
     meta = [F.col(names[m]).alias(m) for m in ("source_file", "landed_at") if m in names]
     return raw.select(*meta, *cols)
 
@@ -177,8 +176,8 @@ def location_aggregate(silver: DataFrame) -> DataFrame:
     agg = silver.groupBy("pickup_date", "pickup_location_id").agg(
         F.count(F.lit(1)).cast("long").alias("trip_count"),
         F.sum("revenue").alias("total_revenue"),
-        exact_mean("trip_distance").alias("avg_distance"),
-        exact_mean("trip_minutes").alias("avg_trip_minutes"),
+        F.avg("trip_distance").alias("avg_distance"),
+        F.avg("trip_minutes").alias("avg_trip_minutes"),
         F.avg(F.col("is_peak").cast("double")).alias("peak_trip_share"),
     )
     agg = agg.withColumns({c: round_half_away(c, n) for c, n in SERVING_ROUNDING.items()})

@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import DataType, TimestampType, _parse_datatype_string
 
 UPSERT_TYPE = (
     "struct<incoming_bronze_rows: bigint, incoming_valid_unique_trips: bigint, "
@@ -57,10 +57,15 @@ FAILED = "failed"
 LEDGER = "ledger"
 
 
+def _instant(value: object, kind: DataType) -> object:
+    """Collected timestamps are local times without a zone; give them one, so that Arrow stores the same instant."""
+    return value.astimezone(dt.timezone.utc) if isinstance(kind, TimestampType) and value is not None else value
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """A small frame of records handed to Spark as one Arrow table; missing keys are null."""
     st = _parse_datatype_string(schema)
-    columns = {f.name: [r.get(f.name) for r in rows] for f in st.fields}
+    columns = {f.name: [_instant(r.get(f.name), f.dataType) for r in rows] for f in st.fields}
     return spark.createDataFrame(pa.Table.from_pydict(columns, schema=to_arrow_schema(st)))
 
 

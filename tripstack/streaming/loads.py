@@ -23,7 +23,10 @@ from tripstack.plans import tlc_load as tl
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
                   files_per_trigger: int = 1) -> DataFrame:
-    """A stream of rows from Parquet files landing in ``folder`` (whole files per micro-batch)."""
+    """A stream of rows from Parquet files landing in ``folder`` (whole files per micro-batch).
+
+    Each delivery must lie in one file.
+    """
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", file_glob)
@@ -32,6 +35,15 @@ def landed_stream(spark: SparkSession, folder: str, schema: StructType, file_glo
     )
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A stream over a landed table, stored as one file or as a folder of part files.
+
+    A delivery may be spread over part files, so each micro-batch takes all that have landed.
+    """
+    # A file source takes folders and patterns; this pattern matches the table's path alone.
+    return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
+
+
 def canonical_batch_handler(loader: cl.CanonicalLoader,
                             after_delivery: Callable[[tuple], None] | None = None):
     """A ``foreachBatch`` function applying each delivery of a micro-batch in arrival order."""
@@ -43,7 +55,7 @@ def canonical_batch_handler(loader: cl.CanonicalLoader,
             for delivery in cl.deliveries(batch):
                 if delivery in done:
                     continue
-                loader.load_batch(cl.delivery_rows(batch, *delivery), *delivery)
+                cl.apply_in_order(loader, cl.delivery_rows(batch, *delivery), *delivery)
                 if after_delivery:
                     after_delivery(delivery)
         finally:
