@@ -33,14 +33,17 @@ def normalised_words(text: Column) -> Column:
 
 
 def _windows(words: Column, hashes: Column, size: int) -> Column:
-    """Array of (size, start, hash) of the windows of one size; texts with fewer words have none."""
+    """Array of (size, start, hash) of the windows of one size; texts with fewer words have none.
+
+    The hash equals that of the window as an array, but slice() would copy the whole text for each window.
+    """
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(
         F.array().cast("array<int>")
     )
     return F.transform(
         starts,
         lambda i: F.struct(
-            F.lit(size).alias("size"), i.alias("start"), F.xxhash64(F.slice(hashes, i + 1, F.lit(size))).alias("hash")
+            F.lit(size).alias("size"), i.alias("start"), F.xxhash64(*(F.get(hashes, i + k) for k in range(size))).alias("hash")
         ),
     )
 
@@ -75,7 +78,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     whole = F.array(F.struct(F.lit(0).alias("size"), F.size("words").alias("start"), F.lit(0).cast("long").alias("hash")))
     scanned = docs.select(
         "doc_id", "words",
-        F.inline(F.concat(whole, *(_windows(F.col("words"), F.col("hashes"), s) for s in sizes))),
+        F.inline_outer(F.concat(whole, *(_windows(F.col("words"), F.col("hashes"), s) for s in sizes))),
     )
     found = scanned.join(
         F.broadcast(index.withColumnRenamed("words", "expected")) if small else index.withColumnRenamed("words", "expected"),

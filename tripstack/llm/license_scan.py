@@ -9,8 +9,6 @@ counts only if enough of its shingles occur near the window. All steps are DataF
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +53,13 @@ def _band_keys(pairs: Column, stride: int) -> Column:
     """Array of (start, band, key): the smallest pair hash of each window under each order."""
 
     def keys(start: Column) -> Column:
-        inside = F.slice(pairs, start + 1, F.lit(WINDOW - 1))
+        # Single items are read in constant time, while slice() copies the whole array for each window.
+        inside = [F.coalesce(F.get(pairs, start + i), F.get(pairs, start)) for i in range(WINDOW - 1)]
         return F.array(
             *(
                 F.struct(
                     start.alias("start"), F.lit(band).alias("band"),
-                    F.array_min(F.transform(inside, _ordered(band))).alias("key"),
+                    F.least(*(F.xxhash64(h, F.lit(band)) for h in inside)).alias("key"),
                 )
                 for band in range(BANDS)
             )
@@ -69,10 +68,6 @@ def _band_keys(pairs: Column, stride: int) -> Column:
     return F.flatten(F.transform(_starts(F.size(pairs), WINDOW - 1, stride), keys))
 
 
-def _ordered(band: int) -> Callable[[Column], Column]:
-    return lambda h: F.xxhash64(h, F.lit(band))
-
-
 def _shingles(words: Column) -> Column:
     """Distinct runs of ``SHINGLE_WORDS`` words, as text; fewer words are one run."""
     count = F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1))
@@ -92,11 +87,11 @@ def find_licenses(documents: DataFrame, templates: dict[str, str]) -> DataFrame:
     known = documents.sparkSession.createDataFrame(list(templates.items()), "license string, text string")
     known = known.select("license", normalised_words(F.col("text")).alias("notice"))
     index = known.select(
-        "license", "notice", _shingles(F.col("notice")).alias("shingles"), F.inline(_band_keys(_pairs(F.col("notice")), 1))
+        "license", "notice", _shingles(F.col("notice")).alias("shingles"), F.inline_outer(_band_keys(_pairs(F.col("notice")), 1))
     ).select("band", "key", "license", "notice", "shingles").distinct()
     docs = documents.select("doc_id", normalised_words(F.col("text")).alias("words")).where(F.size("words") > 0)
     docs = docs.select("doc_id", "words", _pairs(F.col("words")).alias("pairs"))
-    scanned = docs.select("doc_id", "words", F.inline(_band_keys(F.col("pairs"), STRIDE)))
+    scanned = docs.select("doc_id", "words", F.inline_outer(_band_keys(F.col("pairs"), STRIDE)))
     met = scanned.join(F.broadcast(index), ["band", "key"])  # at most MOST_TEMPLATES notices
     around = F.slice(
         "words", F.greatest(F.col("start") + 1 - F.size("notice"), F.lit(1)), 2 * F.size("notice") + WINDOW
