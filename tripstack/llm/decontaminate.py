@@ -32,20 +32,20 @@ def normalised_words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower, f"[{SEPARATORS}]+"), "")
 
 
-def _windows(words: Column, hashes: Column, size: int) -> Column:
-    """Array of (size, start, hash) of the windows of one size; texts with fewer words have none.
+def _windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each document once per window of each size, with size, start and hash, and once with size 0 to keep it.
 
-    The hash equals that of the window as an array, but slice() would copy the whole text for each window.
+    The steps are plain columns, as Spark compiles these into one loop that reads the words in place, while
+    a lambda function would copy the whole text for each window.
     """
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(
-        F.array().cast("array<int>")
-    )
-    return F.transform(
-        starts,
-        lambda i: F.struct(
-            F.lit(size).alias("size"), i.alias("start"), F.xxhash64(*(F.get(hashes, i + k) for k in range(size))).alias("hash")
-        ),
-    )
+    each = docs.withColumn("size", F.explode(F.array(*map(F.lit, [0, *sizes]))))
+    last = F.when(F.col("size") == 0, 0).otherwise(F.size("words") - F.col("size"))
+    each = each.where(last >= 0).withColumn("start", F.explode(F.sequence(F.lit(0), last)))
+    hashed = F.xxhash64("doc_id")  # spreads the rows of size 0 in a shuffle
+    for size in sizes:
+        window = F.xxhash64(*(F.get("words", F.col("start") + i) for i in range(size)))
+        hashed = F.when(F.col("size") == size, window).otherwise(hashed)
+    return each.withColumn("hash", hashed)
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -56,7 +56,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
         "item_id", "size", "w", F.explode(F.sequence(F.lit(1), F.size("w") - F.col("size") + 1)).alias("i")
     ).select("item_id", "size", F.slice("w", F.col("i"), F.col("size")).alias("words"))
     return each.groupBy("size", "words").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")).select(
-        "size", F.xxhash64(F.transform("words", lambda w: F.xxhash64(w))).alias("hash"), "words", "items"
+        "size", F.xxhash64("words").alias("hash"), "words", "items"
     )
 
 
@@ -73,21 +73,17 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     sizes = [r["size"] for r in index.select("size").distinct().orderBy("size").collect()]
     small = index.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     docs = documents.select("doc_id", normalised_words(F.col("text")).alias("words"))
-    docs = docs.select("doc_id", "words", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    # The first entry stands for the document itself, so that those without a hit stay in the result.
-    whole = F.array(F.struct(F.lit(0).alias("size"), F.size("words").alias("start"), F.lit(0).cast("long").alias("hash")))
-    scanned = docs.select(
-        "doc_id", "words",
-        F.inline_outer(F.concat(whole, *(_windows(F.col("words"), F.col("hashes"), s) for s in sizes))),
-    )
-    found = scanned.join(
-        F.broadcast(index.withColumnRenamed("words", "expected")) if small else index.withColumnRenamed("words", "expected"),
-        ["size", "hash"], "left",
-    )
-    hit = F.col("expected").isNotNull() & (F.slice("words", F.col("start") + 1, F.greatest("size", F.lit(1))) == F.col("expected"))
-    found = found.where((F.col("size") == 0) | hit)
+    docs = docs.withColumn("n_words", F.size("words").cast("long"))
+    scanned, index = _windows(docs, sizes), index.withColumnRenamed("words", "expected")
+    window = F.slice("words", F.col("start") + 1, F.col("size"))
+    if small:
+        index = F.broadcast(index)
+    else:  # rows that are shuffled carry their own window instead of the whole text
+        scanned, window = scanned.withColumn("window", window).drop("words"), F.col("window")
+    found = scanned.join(index, ["size", "hash"], "left")
+    found = found.where((F.col("size") == 0) | (F.col("expected").isNotNull() & (window == F.col("expected"))))
     per = found.groupBy("doc_id").agg(
-        F.max(F.when(F.col("size") == 0, F.col("start"))).cast("long").alias("n_words"),
+        F.max("n_words").alias("n_words"),
         F.collect_set(F.when(F.col("size") > 0, F.struct("start", "size"))).alias("hits"),
         F.collect_set(F.when(F.col("size") > 0, F.col("items"))).alias("items"),
     )

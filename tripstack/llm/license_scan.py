@@ -34,38 +34,24 @@ CONTAINED = 0.8
 MOST_TEMPLATES = 10_000  # templates are broadcast; more than this is an error
 
 
-def _starts(n: Column, size: int, stride: int) -> Column:
-    """Starts of windows that cover ``n`` words, of which the last may be shorter."""
-    return F.when(n > 0, F.sequence(F.lit(0), F.greatest(n - size + stride - 1, F.lit(0)), F.lit(stride))).otherwise(
-        F.array().cast("array<int>")
-    )
-
-
-def _pairs(words: Column) -> Column:
-    """Hashes of the pairs of neighbouring words; a text of one word has one hash."""
-    hashes = F.zip_with(
-        F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1), lambda a, b: F.xxhash64(a, b)
-    )
-    return F.when(F.size(words) > 1, hashes).otherwise(F.transform(words, lambda w: F.xxhash64(w)))
-
+def _band_keys(texts: DataFrame, words: str, stride: int) -> DataFrame:
+    """Each text once per window and band, with start, band and key, the smallest pair hash under the band's order.
 
-def _band_keys(pairs: Column, stride: int) -> Column:
-    """Array of (start, band, key): the smallest pair hash of each window under each order."""
+    A text of one word has the hash of that word. The steps are plain columns, as Spark compiles these into
+    one loop that reads the words in place, while a lambda function would copy the whole text for each window.
+    """
+    pairs = F.greatest(F.size(words) - 1, F.lit(1))
+    last = F.greatest(pairs - (WINDOW - 1) + stride - 1, F.lit(0))
+    windows = texts.where(F.size(words) > 0).withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
 
-    def keys(start: Column) -> Column:
-        # Single items are read in constant time, while slice() copies the whole array for each window.
-        inside = [F.coalesce(F.get(pairs, start + i), F.get(pairs, start)) for i in range(WINDOW - 1)]
-        return F.array(
-            *(
-                F.struct(
-                    start.alias("start"), F.lit(band).alias("band"),
-                    F.least(*(F.xxhash64(h, F.lit(band)) for h in inside)).alias("key"),
-                )
-                for band in range(BANDS)
-            )
-        )
+    def pair(i: int) -> Column:
+        at = F.when(F.col("start") + i < pairs, F.col("start") + i).otherwise(F.col("start"))
+        return F.xxhash64(F.get(words, at), F.get(words, at + 1))
 
-    return F.flatten(F.transform(_starts(F.size(pairs), WINDOW - 1, stride), keys))
+    hashes = [f"pair_{i}" for i in range(WINDOW - 1)]
+    windows = windows.withColumns({name: pair(i) for i, name in enumerate(hashes)})
+    banded = windows.withColumn("band", F.explode(F.array(*map(F.lit, range(BANDS)))))
+    return banded.withColumn("key", F.least(*(F.xxhash64(h, "band") for h in hashes))).drop(*hashes)
 
 
 def _shingles(words: Column) -> Column:
@@ -86,20 +72,17 @@ def find_licenses(documents: DataFrame, templates: dict[str, str]) -> DataFrame:
         raise ValueError(f"between 1 and {MOST_TEMPLATES} templates are needed")
     known = documents.sparkSession.createDataFrame(list(templates.items()), "license string, text string")
     known = known.select("license", normalised_words(F.col("text")).alias("notice"))
-    index = known.select(
-        "license", "notice", _shingles(F.col("notice")).alias("shingles"), F.inline_outer(_band_keys(_pairs(F.col("notice")), 1))
-    ).select("band", "key", "license", "notice", "shingles").distinct()
-    docs = documents.select("doc_id", normalised_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    docs = docs.select("doc_id", "words", _pairs(F.col("words")).alias("pairs"))
-    scanned = docs.select("doc_id", "words", F.inline_outer(_band_keys(F.col("pairs"), STRIDE)))
-    met = scanned.join(F.broadcast(index), ["band", "key"])  # at most MOST_TEMPLATES notices
+    known = known.withColumn("shingles", _shingles(F.col("notice")))
+    index = _band_keys(known, "notice", 1).select("band", "key", "license", "notice", "shingles").distinct()
+    docs = documents.select("doc_id", normalised_words(F.col("text")).alias("words"))
+    met = _band_keys(docs, "words", STRIDE).join(F.broadcast(index), ["band", "key"])  # at most MOST_TEMPLATES notices
     around = F.slice(
         "words", F.greatest(F.col("start") + 1 - F.size("notice"), F.lit(1)), 2 * F.size("notice") + WINDOW
     )
-    share = F.size(F.array_intersect(_shingles(around), F.col("shingles"))) / F.size("shingles")
-    return met.select("doc_id", "license", share.alias("contained")).where(F.col("contained") >= CONTAINED).groupBy(
-        "doc_id", "license"
-    ).agg(F.max("contained").alias("contained"))
+    share = F.size(F.array_intersect(_shingles(F.col("around")), F.col("shingles"))) / F.size("shingles")
+    near = met.select("doc_id", "license", "shingles", around.alias("around"))
+    # Filtering after the aggregate keeps the check of shingles off the rows that still hold whole texts.
+    return near.groupBy("doc_id", "license").agg(F.max(share).alias("contained")).where(F.col("contained") >= CONTAINED)
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
