@@ -46,6 +46,20 @@ def test_source_month_from_path(spark):
     assert list(got.values()).count("2024-12") == 1 and list(got.values()).count("") == 1
 
 
+def test_archive_keeps_columns_that_the_source_adds(spark):
+    before = rows(spark, [rec("/t/2025-01/a.parquet", L0), rec("/t/2025-01/a.parquet", L0, fare=20.0)])
+    again = rows(spark, [rec("/t/2025-01/b.parquet", L0 + dt.timedelta(days=1))])
+    fee = F.explode(F.array(F.lit(None).cast("double"), F.lit(0.75), F.lit(1.5)))
+    ld = tl.TlcLoader(LayerStore(spark, new_workspace(spark, "test-tlc")), tl.TlcOptions(export=False))
+    assert ld.full_archive().count() == 0
+    ld.merge_archive(before, "a")
+    ld.merge_archive(again.withColumn("Curb.Fee", fee), "b")
+    ld.merge_archive(again.withColumn("curb.fee", fee), "c")
+    got = [(r["fare_amount"], r["curb.fee"], r["batch_id"]) for r in ld.full_archive().collect()]
+    assert sorted(got, key=str) == [(15.0, 0.75, "b"), (15.0, 1.5, "b"), (15.0, None, "a"), (20.0, None, "a")]
+    assert ld.archive().count() == 4
+
+
 def test_archive_is_insert_only_and_idempotent(spark):
     f1 = rows(spark, [rec("/t/2025-01/a.parquet", L0), rec("/t/2025-01/a.parquet", L0),
                       rec("/t/2025-01/a.parquet", L0, fare=20.0)])

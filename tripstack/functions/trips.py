@@ -74,12 +74,12 @@ def record_hash(columns: Sequence[str]) -> Column:
     """SHA-256 of a row's JSON over the given columns in sorted-name order.
 
     Timestamps are written with microseconds so that distinct instants never
-    share a text form; a null field is left out, which is unambiguous because
-    every row carries the same column set.
+    share a text form; a null field is left out, so a column that a row lacks
+    counts as null.
     """
     ordered = sorted(columns, key=str.lower)
     payload = F.to_json(
-        F.struct(*[F.col(c) for c in ordered]),
+        F.struct(*[F.col(f"`{c}`") for c in ordered]),
         {
             "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

@@ -76,11 +76,18 @@ ARCHIVE_SCHEMA = (
 ARCHIVE_COLUMNS = ("source_file", "source_month", "ingested_at") + SOURCE_COLUMNS
 
 
+def new_columns(df: DataFrame) -> list[str]:
+    """Columns that the source has added beyond the known ones, in the frame's own spelling."""
+    known = {c.lower() for c in (*ARCHIVE_COLUMNS, "landed_at", "record_hash", "batch_id")}
+    return [c for c in df.columns if c.lower() not in known]
+
+
 def conform(raw: DataFrame) -> DataFrame:
     """Source columns under their canonical names and types, plus source_file and landed_at.
 
     Required columns must be present (case ignored); optional ones absent from
-    a file become null.
+    a file become null.  Columns that the source has added keep their type and
+    follow under lower-case names, so that files may differ in their spelling.
     """
     require_columns(raw, REQUIRED_COLUMNS, ignore_case=True)
     names = resolve_columns(raw, SOURCE_COLUMNS + ("source_file", "landed_at"))
@@ -89,12 +96,16 @@ def conform(raw: DataFrame) -> DataFrame:
         c = F.col(names[n]) if n in names else F.lit(None)
         cols.append(c.try_cast(t).alias(n))
     meta = [F.col(names[m]).alias(m) for m in ("source_file", "landed_at") if m in names]
-    return raw.select(*meta, *cols)
+    return raw.select(*meta, *cols, *(F.col(f"`{c}`").alias(c.lower()) for c in new_columns(raw)))
 
 
 def with_record_hash(conformed: DataFrame) -> DataFrame:
-    """Add the row content hash over every source column."""
-    return conformed.withColumn("record_hash", record_hash(SOURCE_COLUMNS))
+    """Add the row content hash over every source column, new ones included.
+
+    A null field is left out of the hash, so a row hashes the same before and
+    after the source gains a column that is null for it.
+    """
+    return conformed.withColumn("record_hash", record_hash([*SOURCE_COLUMNS, *new_columns(conformed)]))
 
 
 def with_trip_key(conformed: DataFrame) -> DataFrame:
@@ -167,6 +178,7 @@ def archive_rows(raw: DataFrame, ingested_at_col: str = "landed_at") -> DataFram
         source_month("source_file").alias("source_month"),
         F.col(ingested_at_col).alias("ingested_at"),
         *SOURCE_COLUMNS,
+        *(F.col(f"`{name}`") for name in new_columns(c)),
         "record_hash",
     )
 

@@ -77,8 +77,15 @@ class TlcLoader:
         self._stats_ready = False
 
     def archive(self) -> DataFrame:
+        """The row archive with the known columns; :meth:`full_archive` adds those that the source gained later."""
         return self.store.read(ARCHIVE, ARCHIVE_STORED_SCHEMA)
 
+    def full_archive(self) -> DataFrame:
+        """The row archive with every column of any file, null where a file lacked it."""
+        if not self.store.exists(ARCHIVE):
+            return self.archive()
+        return self.spark.read.option("mergeSchema", True).parquet(self.store.path(ARCHIVE))
+
     def silver(self) -> DataFrame:
         return self.store.read(SILVER, tlc.SILVER_SCHEMA).select(*tlc.SILVER_COLUMNS)
 
@@ -98,8 +105,9 @@ class TlcLoader:
     def merge_archive(self, rows: DataFrame, batch_id: str) -> None:
         """Append rows whose content is not archived yet; copies inside the file enter once."""
         fresh = tlc.archive_rows(rows).join(self.archive().select("record_hash"), "record_hash", "left_anti")
+        added = [F.col(f"`{c}`") for c in tlc.new_columns(fresh)]
         self.store.append(fresh.withColumn("batch_id", F.lit(batch_id)).select(
-            *tlc.ARCHIVE_COLUMNS, "record_hash", "batch_id"), ARCHIVE)
+            *tlc.ARCHIVE_COLUMNS, "record_hash", "batch_id", *added), ARCHIVE)
 
     def load_file(self, rows: DataFrame, source_file: str, source_exists: bool = True) -> dict:
         """Apply one landed file; returns its run-log record.  Raises on a missing source or failed check."""
