@@ -13,6 +13,7 @@ than once are compared, by their words.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import compress
 from typing import NamedTuple
@@ -169,7 +170,10 @@ def first_places(documents: DataFrame, buckets: int) -> DataFrame:
     """Where each compared window occurs first: doc_id and packed starts, counted in words of the document.
 
     ``documents`` has doc_id, text and ``shared``, arrays of packed anchors. Each slice sends one place per window.
+    The places found return to their documents in two steps, each to about the square root of all buckets, as
+    every bucket sending to every other would make a number of small rows that grows with the square of the buckets.
     """
+    areas = math.isqrt(buckets - 1) + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,7 +195,13 @@ def first_places(documents: DataFrame, buckets: int) -> DataFrame:
         new[1:] = hashes[order][1:] != hashes[order][:-1]
         first = order[new]
         first = first[np.lexsort((place[first], doc[first]))]
-        which, (d, p) = deal(doc[first].astype(np.uint64), buckets, doc[first], place[first])
+        area, (d, p) = deal(doc[first].astype(np.uint64), areas, doc[first], place[first])
+        relay = area * areas + table["bucket"][0].as_py() % areas
+        return pa.table({"bucket": relay, "d": pa.array(d, pa.binary()), "p": pa.array(p, pa.binary())})
+
+    def forward(table: pa.Table) -> pa.Table:
+        doc, place = unpack(table, "d", np.int64), unpack(table, "p", np.int32)
+        which, (d, p) = deal(doc.astype(np.uint64), areas * areas, doc, place)
         return pa.table({"bucket": which, "d": pa.array(d, pa.binary()), "p": pa.array(p, pa.binary())})
 
     def gather(table: pa.Table) -> pa.Table:
@@ -202,6 +212,7 @@ def first_places(documents: DataFrame, buckets: int) -> DataFrame:
 
     sent = documents.mapInArrow(send, "bucket long, h binary, d binary, p binary")
     found = sent.groupBy("bucket").applyInArrow(earliest, "bucket long, d binary, p binary")
+    found = found.groupBy("bucket").applyInArrow(forward, "bucket long, d binary, p binary")
     return found.groupBy("bucket").applyInArrow(gather, "doc_id long, firsts binary")
 
 
