@@ -196,3 +196,34 @@ def test_any_error_is_recorded_as_a_failed_attempt(spark, monkeypatch):
     with pytest.raises(OSError):
         ld.load_batch(batch(spark, [trip("A")], "a.csv", at(0)), "a.csv", at(0))
     assert ld.attempts().where("status = 'failed' and error_type = 'OSError'").count() == 1
+
+
+def test_archive_holds_a_batch_once_after_a_crash_before_its_ledger_row(spark, monkeypatch):
+    ld = loader(spark)
+    rows = batch(spark, [trip("A"), trip("B")], "a.csv", at(0))
+    record = ld.store.record
+
+    def crash(records):
+        if any(r["record_type"] == "archive" for r in records):
+            raise OSError("disk")
+        record(records)
+
+    monkeypatch.setattr(ld.store, "record", crash)
+    with pytest.raises(OSError):
+        ld.load_batch(rows, "a.csv", at(0))
+    monkeypatch.undo()
+    cl.CanonicalLoader(ld.store).load_batch(rows, "a.csv", at(0))
+    assert spark.read.parquet(ld.store.path(cl.BRONZE)).count() == 2
+
+
+def test_gate_finds_an_id_stored_on_two_dates(spark):
+    ld = loader(spark)
+    ld.load_batch(batch(spark, [trip("A"), trip("B", pickup="2025-01-03 09:00:00", dropoff="2025-01-03 09:15:00")]),
+                  "a.csv", at(0))
+    # A made-up fault: trip A is also stored on the next day.
+    copy = ld.silver().where("trip_id = 'A'").withColumn("pickup_date", F.lit(dt.date(2025, 1, 3)))
+    ld.store.append(copy, cl.SILVER, ["pickup_date"])
+    result = ld.load_batch(batch(spark, [trip("C")], "b.csv", at(1)), "b.csv", at(1))
+    assert result.error_type == "QualityGateError"
+    assert ld.quality_results().where("check_name = 'trip_id_unique' and not passed").count() == 1
+    assert ld.silver().where("trip_id = 'C'").count() == 0

@@ -9,6 +9,7 @@ from tripstack.operators import mart as mart_ops
 from tripstack.operators.metrics import GOLD_COLUMNS
 from tripstack.plans.mart import build_mart
 from tripstack.session import new_workspace
+from tripstack.sources.store import LayerStore
 from tripstack.sources.tables import read_table
 
 
@@ -54,12 +55,16 @@ SELECT trip_id, pickup_date, pickup_zone FROM silver_trips WHERE pickup_date >=
 
 
 def daily_zone_mart_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the stored mart: re-aggregate the lookback, delete and insert by key, run the tests."""
+    """Refresh the stored mart: re-aggregate the lookback, delete and insert by key, run the tests.
+
+    Without a stored mart the build is a full one.
+    """
+    exists = LayerStore(spark, tables_dir).exists("zone_day_metrics.parquet")
     run = build_mart(
         spark,
         read_table(spark, tables_dir, "silver_trips"),
         new_workspace(spark, "mart-incremental"),
-        stored=_stored_mart(spark, tables_dir),
+        stored=_stored_mart(spark, tables_dir) if exists else None,
     )
     return run.mart.select(*GOLD_COLUMNS)
 
@@ -127,13 +132,15 @@ incr_rows AS (
   UNION ALL SELECT * FROM fresh
 ),
 incr AS (
-  SELECT pickup_date, pickup_zone, count(*) AS n, sum(trip_count) AS t, sum(total_revenue) AS r
+  SELECT pickup_date, pickup_zone, count(*) AS n, sum(trip_count) AS t, sum(total_revenue) AS r,
+         max(avg_distance) AS distance, max(avg_trip_minutes) AS minutes, max(peak_trip_share) AS share
   FROM incr_rows GROUP BY pickup_date, pickup_zone
 ),
 joined AS (
   SELECT coalesce(i.pickup_date, f.pickup_date) AS pickup_date,
          CASE WHEN i.n IS NOT NULL THEN i.pickup_zone ELSE f.pickup_zone END AS pickup_zone,
-         i.n, i.t, i.r, f.trip_count AS ft, f.total_revenue AS fr, f.trip_count IS NOT NULL AS in_full
+         i.n, i.t, i.r, i.distance, i.minutes, i.share, f.avg_distance AS fd, f.avg_trip_minutes AS fm,
+         f.peak_trip_share AS fs, f.trip_count AS ft, f.total_revenue AS fr, f.trip_count IS NOT NULL AS in_full
   FROM incr i FULL JOIN full_mart f
     ON i.pickup_date IS NOT DISTINCT FROM f.pickup_date AND i.pickup_zone IS NOT DISTINCT FROM f.pickup_zone
 )
@@ -144,4 +151,7 @@ SELECT pickup_date, pickup_zone,
        CAST(ft AS BIGINT) AS full_trip_count, r AS incremental_revenue, fr AS full_revenue
 FROM joined
 WHERE n IS NULL OR NOT in_full OR n > 1 OR t IS DISTINCT FROM ft
-   OR coalesce(abs(r - fr) > 0.005, r IS DISTINCT FROM fr)"""
+   OR coalesce(abs(r - fr) > 0.015, r IS DISTINCT FROM fr)
+   OR coalesce(abs(distance - fd) > 0.015, distance IS DISTINCT FROM fd)
+   OR coalesce(abs(minutes - fm) > 0.015, minutes IS DISTINCT FROM fm)
+   OR coalesce(abs(share - fs) > 0.00015, share IS DISTINCT FROM fs)"""

@@ -21,6 +21,9 @@ LOOKBACK_DAYS = 62
 # Cutoff used when the stored mart has no rows.
 EMPTY_MART_CUTOFF = dt.date(1900, 1, 1)
 
+# The last rounded place of the mart's means and shares.
+MEAN_STEPS = {"avg_distance": 0.01, "avg_trip_minutes": 0.01, "peak_trip_share": 0.0001}
+
 STAGING_SCHEMA = (
     "trip_id string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
     "pickup_zone string, dropoff_zone string, passenger_count int, trip_distance double, "
@@ -138,27 +141,29 @@ def refresh_drift(staging: DataFrame, mart: DataFrame) -> DataFrame:
     ``drift`` is ``missing_in_incremental`` (the rebuild has the key, the refresh
     does not), ``stale_key`` (the refresh keeps a key the rebuild lacks),
     ``duplicate_rows`` (the refresh holds the key more than once) or
-    ``value_mismatch`` (trip count or revenue differ by more than half a cent).
+    ``value_mismatch`` (the trip count differs, or another metric by more than its last place).
     Keys compare null-safely; keys that agree are left out.
     """
     incremental = incremental_mart(staging, mart).groupBy("pickup_date", "pickup_zone").agg(
         F.count(F.lit(1)).alias("incremental_rows"),
         F.sum("trip_count").alias("incremental_trip_count"),
         F.sum("total_revenue").alias("incremental_revenue"),
+        *[F.max(c).alias(c) for c in MEAN_STEPS],
     )
     full = mart_aggregate(staging).select(
         F.col("pickup_date").alias("_d"), F.col("pickup_zone").alias("_z"),
         F.col("trip_count").alias("full_trip_count"), F.col("total_revenue").alias("full_revenue"),
-        F.lit(True).alias("_in_full"),
+        *[F.col(c).alias(f"_{c}") for c in MEAN_STEPS], F.lit(True).alias("_in_full"),
     )
     on = F.col("pickup_date").eqNullSafe(F.col("_d")) & F.col("pickup_zone").eqNullSafe(F.col("_z"))
     both = incremental.join(full, on, "full")
     in_incr = F.col("incremental_rows").isNotNull()
     in_full = F.col("_in_full").isNotNull()
-    differs = ~F.col("incremental_trip_count").eqNullSafe(F.col("full_trip_count")) | F.coalesce(
-        F.abs(F.col("incremental_revenue") - F.col("full_revenue")) > 0.005,
-        ~F.col("incremental_revenue").eqNullSafe(F.col("full_revenue")),
-    )
+    differs = ~F.col("incremental_trip_count").eqNullSafe(F.col("full_trip_count"))
+    for a, b, step in [("incremental_revenue", "full_revenue", 0.01), *[(c, f"_{c}", s) for c, s in MEAN_STEPS.items()]]:
+        # Sums of doubles depend on their order, which may move the last rounded place by one.
+        apart = F.abs(F.col(a) - F.col(b)) > 1.5 * step
+        differs = differs | F.coalesce(apart, ~F.col(a).eqNullSafe(F.col(b)))
     drift = (
         F.when(~in_incr, F.lit("missing_in_incremental"))
         .when(~in_full, F.lit("stale_key"))

@@ -22,9 +22,9 @@ class MartRun:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").partitionBy("pickup_date").parquet(path)
-    spark = df.sparkSession
-    return spark.read.parquet(path).select(*df.columns)
+    df.hint("rebalance", "pickup_date").write.mode("overwrite").partitionBy("pickup_date").parquet(path)
+    # With a schema, a mart without rows reads as empty.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def build_mart(spark: SparkSession, silver: DataFrame, target: str,

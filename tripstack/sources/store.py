@@ -7,7 +7,7 @@ All tables are Parquet under one root folder:
   files and swaps them in on commit, so a publish may read the partitions it
   replaces) and clears dates left empty by overwriting their folder with an
   empty frame.
-* ``bronze``            - raw lines partitioned by ``batch_key``, append-only.
+* ``bronze``            - raw lines partitioned by ``batch_key``, the digest of a batch's content.
 * ``ledger``            - the append-only run ledger: one row per attempt
   event, check result, run summary or archive entry.  Quality results, run
   summaries, attempts and the archive index are views over it, so a run adds
