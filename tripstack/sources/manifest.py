@@ -51,5 +51,5 @@ def delivery_manifest(landed: DataFrame) -> DataFrame:
         F.col("line_count").cast("long"),
         F.col("csv_byte_count").cast("long"),
         digest.alias("content_sha256"),
-        F.substring(digest, 1, 16).alias("batch_key"),
+        digest.alias("batch_key"),
     )
