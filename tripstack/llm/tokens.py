@@ -3,7 +3,8 @@
 Byte-level and word-end BPE tokenizers split a text before they merge symbols. They never join a
 non-space with white space after it, nor a letter with punctuation or a digit after it, so a text may
 be cut at those places and its parts encoded one by one. Parts are told apart by 64-bit hashes and
-kept in a bounded cache.
+kept in a bounded cache. A text that holds an added token of the vocabulary, such as ``<|endoftext|>``, is
+encoded whole.
 """
 
 from __future__ import annotations
@@ -36,11 +37,11 @@ _KIND[128:] = _WIDE
 
 
 class CachedEncoder:
-    """Encodes text columns without special tokens; their strings inside a text are ordinary text."""
+    """Encodes text columns as the vocabulary file says, adding no special tokens around a text."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._marks_end = bool(suffix)
         self._marks = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
@@ -53,6 +54,20 @@ class CachedEncoder:
         self._ids = np.zeros(1 << 20, dtype=np.uint32)
         self._ends = np.zeros(1 << 18, dtype=np.int64)  # slot i is _ids[_ends[i]:_ends[i + 1]]
 
+    def _holders(self, raw: bytes, bounds: np.ndarray) -> set[int]:
+        """Numbers of the texts that hold an added token."""
+        found = set()
+        for token in self._added:
+            at = raw.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(bounds, at, side="right")) - 1
+                if at + len(token) <= bounds[text + 1]:
+                    found.add(text)
+                    at = raw.find(token, int(bounds[text + 1]))
+                else:
+                    at = raw.find(token, at + 1)
+        return found
+
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of some parts one after another, and the number of ids of each."""
         e = self._tokenizer.encode_batch([parts], is_pretokenized=True, add_special_tokens=False)[0]
@@ -101,6 +116,9 @@ class CachedEncoder:
         for i in np.unique(np.searchsorted(bounds, np.flatnonzero(_MAYBE_UNUSUAL[data]), side="right") - 1):
             if _UNUSUAL_SPACE.search(data[bounds[i] : bounds[i + 1]].tobytes().decode()):
                 first[bounds[i] + 1 : bounds[i + 1]] = False
+        raw = data.tobytes()
+        for i in self._holders(raw, bounds):
+            first[bounds[i] + 1 : bounds[i + 1]] = False
         starts = np.flatnonzero(first)
         ends = np.append(starts[1:], len(data))
         distinct, at, part = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
@@ -108,7 +126,6 @@ class CachedEncoder:
             self._forget()
         keys = distinct.tolist()
         new = [i for i, k in enumerate(keys) if k not in self._slots]
-        raw = data.tobytes()
         self._remember(
             [keys[i] for i in new],
             [raw[s:e].decode() for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)],
