@@ -29,7 +29,18 @@ class SecretRule(NamedTuple):
     needs: str | None  # a string without which a text cannot match
 
 
+_BREAK = r"""(?:\s|\\+[nrt]|["'#>*|,])*+"""  # between lines of a key, also when it is quoted, commented or escaped
+#: A private key from its BEGIN line to the next END line or, where that is missing, over the lines that look like a key.
+PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_BREAK}(?:(?:Proc-Type|DEK-Info):\x20*[^\s\\]+|[A-Za-z-]+:[^\n\\]*))*+"
+    rf"(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}[A-Za-z0-9+/=]++(?=\s*(?:[\n\\\"']|\Z)))?"
+    r"|)"
+)
+
 #: Rules by version, in the order in which spans with the same start are listed. Versions are only added.
+#: A later rule of the same kind may find more of a secret; of spans with the same start and kind the longest counts.
 RULES = {
     1: (
         SecretRule(
@@ -47,8 +58,9 @@ RULES = {
         SecretRule("private_key", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----"), 0, 1, "PRIVATE KEY-----"),
         SecretRule("bearer", re.compile(r"\b(?:ghp|gho|ghs|xoxb|xoxp)[_-][A-Za-z0-9_-]{20,}"), 0, 1, None),
     ),
+    3: (SecretRule("private_key", PRIVATE_KEY, 0, 1, "-----BEGIN "),),
 }
-KINDS = tuple(r.kind for v in sorted(RULES) for r in RULES[v])
+KINDS = tuple(dict.fromkeys(r.kind for v in sorted(RULES) for r in RULES[v]))
 SPANS = "array<struct<start:long,order:int,end:long>>"
 _HEX = str.maketrans({c: "f" for c in "0123456789abcde"})
 _SPANS_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("order", pa.int32()), ("end", pa.int64())]))
@@ -125,20 +137,29 @@ def update_ledger(documents: DataFrame, folder: str) -> DataFrame:
     return read_ledger(spark, folder)
 
 
-def find_in_documents(documents: DataFrame, folder: str) -> DataFrame:
-    """doc_id, blob and spans (start, order in ``KINDS``, end) of every row, after bringing the ledger up to date."""
-    found = update_ledger(documents, folder).where(F.size("spans") > 0).groupBy("blob").agg(
+def known_spans(ledger: DataFrame) -> DataFrame:
+    """blob and sorted spans of every content with secrets; of spans with the same start and kind only the longest."""
+    found = ledger.where(F.size("spans") > 0).groupBy("blob").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("spans")
     )
+
+    def longest(s: Column, i: Column) -> Column:
+        after = F.get("spans", i + 1)
+        return ~F.coalesce((after.start == s.start) & (after.order == s.order), F.lit(False))
+
+    return found.withColumn("spans", F.filter("spans", longest))
+
+
+def find_in_documents(documents: DataFrame, folder: str) -> DataFrame:
+    """doc_id, blob and spans (start, order in ``KINDS``, end) of every row, after bringing the ledger up to date."""
+    found = known_spans(update_ledger(documents, folder))
     docs = documents.select("doc_id", content_address(F.col("text")).alias("blob"))
     return docs.join(found, "blob", "left").select("doc_id", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def redact(documents: DataFrame, folder: str, mark: str = "[removed]") -> DataFrame:
     """``documents`` with every secret replaced by ``mark``; rows, their order of columns and clean texts stay."""
-    found = update_ledger(documents, folder).where(F.size("spans") > 0).groupBy("blob").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("spans")
-    )
+    found = known_spans(update_ledger(documents, folder))
     keyed = documents.select(F.struct(*documents.columns).alias("d"), content_address(F.col("text")).alias("blob"))
     joined = keyed.join(found, "blob", "left")
     # Text between the ends reached so far and the next span's start is kept; a span inside another adds nothing.
