@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of similar ones: that with the smallest doc_id. Null doc_ids stay."""
-    groups = similar_groups(docs, new_workspace(spark, "shingle-sets"))
+    """One document of each group whose five-word shingles are 80 % alike: that with the smallest doc_id. Null doc_ids stay."""
+    groups = similar_groups(docs, new_workspace(spark, "shingle-sets"), words=5, similar=80)
     extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(extra.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
