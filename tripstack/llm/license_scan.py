@@ -4,11 +4,18 @@ Every eight words, taken at every fourth word, form a window. The smallest of it
 each of ``BANDS`` orders is looked up among those of all eight-word windows of the templates. A notice of
 five words or more always has a window in the text whose pairs agree with one of its own to 4 in 7 at
 least, so one band or more collides with a probability of 1 - (3 / 7) ** BANDS, over 0.9999. A template
-counts only if enough of its shingles occur near the window. All steps are DataFrame functions.
+counts only if enough of its shingles occur near the window.
+
+Whole licence texts and file headers are long and alike. Every run of five words of a document is looked up
+among theirs, and a text counts if enough of its runs occur. Of texts of different licences that mostly share
+their words, only those whose own words occur count. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import cache
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +34,19 @@ TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+#: The header that the GNU licences ask for in every file: licence, its name and its version.
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+{0} as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later
+version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. You should
+have received a copy of the GNU {0} along with this program."""
+GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
 WINDOW, STRIDE = 8, 4
 BANDS = 12
 SHINGLE_WORDS = 5
@@ -34,6 +54,22 @@ CONTAINED = 0.8
 MOST_TEMPLATES = 10_000  # templates are broadcast; more than this is an error
 
 
+@cache
+def license_texts() -> tuple[tuple[str, str], ...]:
+    """Licences with their whole texts and file headers; a licence may have several.
+
+    Texts that differ from a stored one in little but the licence's name are made from it.
+    """
+    folder = files("tripstack.llm") / "licenses"
+    texts = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU General Public", "GNU Affero General Public").replace(
+        "GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC"
+    )
+    for name, part in (("CC-BY-4.0", ""), ("CC-BY-NC-4.0", "-NonCommercial")):
+        texts[name] = texts["CC-BY-SA-4.0"].replace("-ShareAlike", part)
+    return (*texts.items(), *((name, GNU_HEADER.format(*of)) for name, of in GNU_LICENSES.items()))
+
+
 def _band_keys(texts: DataFrame, words: str, stride: int) -> DataFrame:
     """Each text once per window and band, with start, band and key, the smallest pair hash under the band's order.
 
@@ -62,9 +98,48 @@ def _shingles(words: Column) -> Column:
     )
 
 
+def _runs(texts: DataFrame) -> DataFrame:
+    """Each text once per run of ``SHINGLE_WORDS`` words, with the run's hash as ``run``."""
+    starts = F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS)
+    each = texts.where(F.size("words") >= SHINGLE_WORDS).withColumn("start", F.explode(starts))
+    return each.withColumn("run", F.xxhash64(*(F.get("words", F.col("start") + i) for i in range(SHINGLE_WORDS))))
+
+
+def find_texts(documents: DataFrame, texts: tuple[tuple[str, str], ...]) -> DataFrame:
+    """Licences of which a document holds a whole text or header: doc_id, license and contained, as in find_licenses."""
+    rows = [(i, name, text) for i, (name, text) in enumerate(texts)]
+    known = documents.sparkSession.createDataFrame(rows, "template int, license string, text string")
+    known = _runs(known.select("template", "license", normalised_words(F.col("text")).alias("words")))
+    index = known.groupBy("run").agg(F.collect_set("template").alias("templates"))
+    whole = known.groupBy("template", "license").agg(F.collect_set("run").alias("expected"))
+    docs = documents.select("doc_id", F.xxhash64("text").alias("content"), normalised_words(F.col("text")).alias("words"))
+    hits = _runs(docs).select("doc_id", "content", "run").join(F.broadcast(index), "run")  # bounded by the licence texts
+    found = hits.select("doc_id", "content", "run", F.explode("templates").alias("template")).groupBy(
+        "doc_id", "content", "template"
+    ).agg(F.collect_set("run").alias("found")).join(F.broadcast(whole), "template")
+    found = found.withColumn("contained", F.size("found") / F.size("expected")).where(F.col("contained") >= CONTAINED)
+    per = found.groupBy("doc_id", "content").agg(
+        F.collect_list(F.struct("license", "contained", "found", "expected")).alias("all")
+    )
+
+    def own(a: Column, b: Column) -> Column:
+        """The share found of those runs of ``a`` that ``b`` lacks."""
+        return F.size(F.array_except(a.found, b.expected)) / F.greatest(F.size(F.array_except(a.expected, b.expected)), F.lit(1))
+
+    def explained(a: Column, b: Column) -> Column:
+        mine, other = own(a, b), own(b, a)
+        better = (other > mine) | ((other == mine) & (b.contained > a.contained))
+        return (a.license != b.license) & (mine < 0.5) & better
+
+    kept = F.filter("all", lambda a: ~F.exists("all", lambda b: explained(a, b)))
+    return per.select("doc_id", F.explode(kept).alias("t")).select("doc_id", "t.license", "t.contained")
+
+
 def find_licenses(documents: DataFrame, templates: dict[str, str]) -> DataFrame:
     """One row per document and licence found: doc_id, license and the share of its shingles found (0.8 or more).
 
+    ``templates`` are short notices; whole licence texts and file headers are always looked for.
+
     Notices are matched by words of letters and digits, A to Z in either case. Null and empty texts have
     none. Rows that share a doc_id give one row per licence. Templates without words are an error.
     """
@@ -82,9 +157,11 @@ def find_licenses(documents: DataFrame, templates: dict[str, str]) -> DataFrame:
     share = F.size(F.array_intersect(_shingles(F.col("around")), F.col("shingles"))) / F.size("shingles")
     near = met.select("doc_id", "license", "shingles", around.alias("around"))
     # Filtering after the aggregate keeps the check of shingles off the rows that still hold whole texts.
-    return near.groupBy("doc_id", "license").agg(F.max(share).alias("contained")).where(F.col("contained") >= CONTAINED)
+    notices = near.groupBy("doc_id", "license").agg(F.max(share).alias("contained")).where(F.col("contained") >= CONTAINED)
+    both = notices.unionByName(find_texts(documents, license_texts()))
+    return both.groupBy("doc_id", "license").agg(F.max("contained").alias("contained"))
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence notices in all documents."""
+    """Licence notices, texts and file headers in all documents."""
     return find_licenses(read_table(spark, tables_dir, "documents"), TEMPLATES)
