@@ -44,3 +44,12 @@ def test_drift_reports_a_change_of_any_metric(spark):
         changed = stored.withColumn(metric, F.col(metric) + 1).unionByName(later)
         drift = mart.refresh_drift(staging, changed).groupBy("drift").count().collect()
         assert {r["drift"]: r["count"] for r in drift} == {"value_mismatch": 2, "stale_key": 1}, metric
+
+
+def test_drift_reports_revenue_that_is_one_cent_off(spark):
+    staging = mart.staging_trips(silver(spark))
+    stored = mart.mart_aggregate(staging)
+    later = stored.limit(1).withColumn("pickup_date", F.lit(dt.date(2025, 12, 31)))
+    for cents, wrong in ((0, 0), (1, 2)):
+        changed = stored.withColumn("total_revenue", F.col("total_revenue") + cents / 100).unionByName(later)
+        assert mart.refresh_drift(staging, changed).where("drift = 'value_mismatch'").count() == wrong

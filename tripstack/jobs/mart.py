@@ -136,13 +136,20 @@ incr AS (
          max(avg_distance) AS distance, max(avg_trip_minutes) AS minutes, max(peak_trip_share) AS share
   FROM incr_rows GROUP BY pickup_date, pickup_zone
 ),
+exact AS (
+  SELECT pickup_date, pickup_zone, CASE WHEN count(revenue) = count(TRY_CAST(revenue AS DECIMAL(28, 6)))
+         THEN sum(TRY_CAST(revenue AS DECIMAL(28, 6))) END AS er
+  FROM staging GROUP BY pickup_date, pickup_zone
+),
 joined AS (
-  SELECT coalesce(i.pickup_date, f.pickup_date) AS pickup_date,
+  SELECT e.er, coalesce(i.pickup_date, f.pickup_date) AS pickup_date,
          CASE WHEN i.n IS NOT NULL THEN i.pickup_zone ELSE f.pickup_zone END AS pickup_zone,
          i.n, i.t, i.r, i.distance, i.minutes, i.share, f.avg_distance AS fd, f.avg_trip_minutes AS fm,
          f.peak_trip_share AS fs, f.trip_count AS ft, f.total_revenue AS fr, f.trip_count IS NOT NULL AS in_full
   FROM incr i FULL JOIN full_mart f
     ON i.pickup_date IS NOT DISTINCT FROM f.pickup_date AND i.pickup_zone IS NOT DISTINCT FROM f.pickup_zone
+  LEFT JOIN exact e
+    ON e.pickup_date IS NOT DISTINCT FROM f.pickup_date AND e.pickup_zone IS NOT DISTINCT FROM f.pickup_zone
 )
 SELECT pickup_date, pickup_zone,
        CASE WHEN n IS NULL THEN 'missing_in_incremental' WHEN NOT in_full THEN 'stale_key'
@@ -151,7 +158,7 @@ SELECT pickup_date, pickup_zone,
        CAST(ft AS BIGINT) AS full_trip_count, r AS incremental_revenue, fr AS full_revenue
 FROM joined
 WHERE n IS NULL OR NOT in_full OR n > 1 OR t IS DISTINCT FROM ft
-   OR coalesce(abs(r - fr) > 0.015, r IS DISTINCT FROM fr)
+   OR coalesce(abs(TRY_CAST(r AS DECIMAL(28, 6)) - er) > 0.005, abs(r - fr) > 0.005, r IS DISTINCT FROM fr)
    OR coalesce(abs(distance - fd) > 0.015, distance IS DISTINCT FROM fd)
    OR coalesce(abs(minutes - fm) > 0.015, minutes IS DISTINCT FROM fm)
    OR coalesce(abs(share - fs) > 0.00015, share IS DISTINCT FROM fs)"""

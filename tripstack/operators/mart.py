@@ -141,7 +141,8 @@ def refresh_drift(staging: DataFrame, mart: DataFrame) -> DataFrame:
     ``drift`` is ``missing_in_incremental`` (the rebuild has the key, the refresh
     does not), ``stale_key`` (the refresh keeps a key the rebuild lacks),
     ``duplicate_rows`` (the refresh holds the key more than once) or
-    ``value_mismatch`` (the trip count differs, or another metric by more than its last place).
+    ``value_mismatch`` (the trip count differs, revenue by more than half a cent, or a mean or
+    share by more than its last place).
     Keys compare null-safely; keys that agree are left out.
     """
     incremental = incremental_mart(staging, mart).groupBy("pickup_date", "pickup_zone").agg(
@@ -155,15 +156,27 @@ def refresh_drift(staging: DataFrame, mart: DataFrame) -> DataFrame:
         F.col("trip_count").alias("full_trip_count"), F.col("total_revenue").alias("full_revenue"),
         *[F.col(c).alias(f"_{c}") for c in MEAN_STEPS], F.lit(True).alias("_in_full"),
     )
+    # Decimal sums do not depend on their order; there is none where a revenue has no decimal value.
+    amount = F.col("revenue").try_cast("decimal(28,6)")
+    exact = staging.groupBy(F.col("pickup_date").alias("_ed"), F.col("pickup_zone").alias("_ez")).agg(
+        F.when(F.count("revenue") == F.count(amount), F.sum(amount)).alias("_exact_revenue")
+    )
+    full = full.join(exact, F.col("_d").eqNullSafe(F.col("_ed")) & F.col("_z").eqNullSafe(F.col("_ez")), "left")
     on = F.col("pickup_date").eqNullSafe(F.col("_d")) & F.col("pickup_zone").eqNullSafe(F.col("_z"))
     both = incremental.join(full, on, "full")
     in_incr = F.col("incremental_rows").isNotNull()
     in_full = F.col("_in_full").isNotNull()
     differs = ~F.col("incremental_trip_count").eqNullSafe(F.col("full_trip_count"))
-    for a, b, step in [("incremental_revenue", "full_revenue", 0.01), *[(c, f"_{c}", s) for c, s in MEAN_STEPS.items()]]:
+    stored_revenue, half_cent = F.col("incremental_revenue"), F.lit("0.005").cast("decimal(4,3)")
+    differs = differs | F.coalesce(
+        F.abs(stored_revenue.try_cast("decimal(28,6)") - F.col("_exact_revenue")) > half_cent,
+        F.abs(stored_revenue - F.col("full_revenue")) > 0.005,
+        ~stored_revenue.eqNullSafe(F.col("full_revenue")),
+    )
+    for c, step in MEAN_STEPS.items():
         # Sums of doubles depend on their order, which may move the last rounded place by one.
-        apart = F.abs(F.col(a) - F.col(b)) > 1.5 * step
-        differs = differs | F.coalesce(apart, ~F.col(a).eqNullSafe(F.col(b)))
+        apart = F.abs(F.col(c) - F.col(f"_{c}")) > 1.5 * step
+        differs = differs | F.coalesce(apart, ~F.col(c).eqNullSafe(F.col(f"_{c}")))
     drift = (
         F.when(~in_incr, F.lit("missing_in_incremental"))
         .when(~in_full, F.lit("stale_key"))
