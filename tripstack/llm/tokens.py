@@ -3,7 +3,7 @@
 Byte-level and word-end BPE tokenizers split a text before they merge symbols. They never join a
 non-space with white space after it, nor a letter with punctuation or a digit after it, so a text may
 be cut at those places and its parts encoded one by one. Parts are told apart by 64-bit hashes and
-kept in a bounded cache. A text that holds an added token of the vocabulary, such as ``<|endoftext|>``, is
+kept in a cache of bounded size until the task ends. A text that holds an added token of the vocabulary, such as ``<|endoftext|>``, is
 encoded whole.
 """
 
@@ -20,7 +20,8 @@ from tokenizers import Tokenizer
 
 from tripstack.llm.words import bounded_slices, span_hashes, text_bytes
 
-CACHED_PARTS = 1_500_000
+#: Size at which a cache of encoded parts starts anew.
+CACHE_BYTES = 48 << 20
 
 #: White space on which text libraries disagree or that is not ASCII; texts that hold any are not cut.
 _UNUSUAL_SPACE = re.compile(
@@ -36,6 +37,38 @@ _KIND[[*range(65, 91), *range(97, 123)]] = _LETTER
 _KIND[128:] = _WIDE
 
 
+class PartCache:
+    """Ids of text parts, found by the parts' 64-bit hashes, in sorted arrays of bounded size."""
+
+    def __init__(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
+        self._keys = np.zeros(0, np.uint64)  # ascending
+        self._from = np.zeros(0, np.int64)  # part i is _ids[_from[i]:_from[i] + _counts[i]]
+        self._counts = np.zeros(0, np.int32)
+        self._ids = np.zeros(0, np.uint32)
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        """Places in ``keys`` (ascending) of parts to add before :meth:`ids` is called for all of them."""
+        if self._keys.nbytes + self._from.nbytes + self._counts.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self.forget()
+        return np.flatnonzero(~np.isin(keys, self._keys, assume_unique=True))
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
+        """Add parts with new, ascending ``keys``; part i has the ids ``ids[starts[i]:starts[i] + counts[i]]``."""
+        at = np.searchsorted(self._keys, keys)
+        self._keys, self._from = np.insert(self._keys, at, keys), np.insert(self._from, at, starts + len(self._ids))
+        self._counts, self._ids = np.insert(self._counts, at, counts), np.concatenate([self._ids, ids])
+
+    def ids(self, keys: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the parts ``keys[parts]`` one after another, and the bounds of each part."""
+        slots = np.searchsorted(self._keys, keys)[parts]
+        source, counts = self._from[slots], self._counts[slots]
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        return self._ids[np.arange(bounds[-1]) + np.repeat(source - bounds[:-1], counts)], bounds
+
+
 class CachedEncoder:
     """Encodes text columns as the vocabulary file says, adding no special tokens around a text."""
 
@@ -47,12 +80,7 @@ class CachedEncoder:
         self._marks = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
         for token, i in self._tokenizer.get_vocab().items():
             self._marks[i] = token.endswith(suffix) if suffix else token.startswith("\u0120")
-        self._forget()
-
-    def _forget(self) -> None:
-        self._slots: dict[int, int] = {}
-        self._ids = np.zeros(1 << 20, dtype=np.uint32)
-        self._ends = np.zeros(1 << 18, dtype=np.int64)  # slot i is _ids[_ends[i]:_ends[i + 1]]
+        self.cache = PartCache()
 
     def _holders(self, raw: bytes, bounds: np.ndarray) -> set[int]:
         """Numbers of the texts that hold an added token."""
@@ -85,24 +113,19 @@ class CachedEncoder:
         bounds = np.append(0, marks + 1) if self._marks_end else np.append(marks, len(ids))
         return ids, np.diff(bounds)
 
-    def _remember(self, hashes: list[int], parts: list[str]) -> None:
+    def _remember(self, hashes: np.ndarray, parts: list[str]) -> None:
+        """Encode parts that are not cached, given with their ascending hashes, and cache them."""
         words = [i for i, p in enumerate(parts) if p[0] == " " and p[1:].isalpha()]
         other = [i for i, p in enumerate(parts) if not (p[0] == " " and p[1:].isalpha())]
+        counts, order, ids = np.zeros(len(parts), np.int32), [*words, *other], []
         for encode, which in ((self._encode_words, words), (self._encode_parts, other)):
             for at in range(0, len(which), 1000):
                 some = which[at : at + 1000]
-                self._keep([hashes[i] for i in some], *encode([parts[i] for i in some]))
-
-    def _keep(self, hashes: list[int], ids: np.ndarray, counts: np.ndarray) -> None:
-        first = len(self._slots)
-        used = self._ends[first]
-        while used + len(ids) > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        while first + len(counts) + 1 > len(self._ends):
-            self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-        self._ids[used : used + len(ids)] = ids
-        self._ends[first + 1 : first + 1 + len(counts)] = used + np.cumsum(counts)
-        self._slots.update(zip(hashes, range(first, first + len(counts)), strict=True))
+                new, counts[some] = encode([parts[i] for i in some])
+                ids.append(new)
+        starts = np.zeros(len(parts), np.int64)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        self.cache.add(hashes, np.concatenate(ids), starts, counts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the bounds of each text's ids. A null text is empty."""
@@ -122,35 +145,31 @@ class CachedEncoder:
         starts = np.flatnonzero(first)
         ends = np.append(starts[1:], len(data))
         distinct, at, part = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self._slots) > CACHED_PARTS:
-            self._forget()
-        keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self._slots]
-        self._remember(
-            [keys[i] for i in new],
-            [raw[s:e].decode() for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)],
-        )
-        slots = np.fromiter((self._slots[k] for k in keys), dtype=np.int64, count=len(keys))[part]
-        source, counts = self._ends[slots], self._ends[slots + 1] - self._ends[slots]
-        total = np.concatenate([[0], np.cumsum(counts)])
-        ids = self._ids[np.arange(total[-1]) + np.repeat(source - total[:-1], counts)]
+        new = self.cache.missing(distinct)
+        if len(new):
+            spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)
+            self._remember(distinct[new], [raw[s:e].decode() for s, e in spans])
+        ids, total = self.cache.ids(distinct, part)
         return ids, total[np.searchsorted(starts, bounds)]
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> CachedEncoder:
-    """The encoder of a vocabulary file, kept for all tasks of a Python worker."""
+    """The encoder of a vocabulary file; a Python worker keeps its vocabulary for later tasks."""
     return CachedEncoder(path)
 
 
 def encoded_documents(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[object, np.ndarray]]:
     """(doc_id, ids with ``end_id`` last) of every row, some megabytes of text at a time."""
     tokens = encoder(path)
-    for batch in batches:
-        for rows in bounded_slices(batch):
-            ids, bounds = tokens.encode(rows.column("text"))
-            for i, doc_id in enumerate(rows.column("doc_id").to_pylist()):
-                yield doc_id, np.append(ids[bounds[i] : bounds[i + 1]], np.uint32(end_id))
+    try:
+        for batch in batches:
+            for rows in bounded_slices(batch, 4 << 20):
+                ids, bounds = tokens.encode(rows.column("text"))
+                for i, doc_id in enumerate(rows.column("doc_id").to_pylist()):
+                    yield doc_id, np.append(ids[bounds[i] : bounds[i + 1]], np.uint32(end_id))
+    finally:
+        tokens.cache.forget()
 
 
 def crc32(ids: np.ndarray) -> int:
