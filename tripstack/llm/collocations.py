@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstack.llm.exchange import deal, pack, slice_id, unpack
+from tripstack.llm.exchange import deal, slice_id
 from tripstack.llm.stored import stored
 from tripstack.llm.words import bounded_slices, mix, split_words
 from tripstack.session import new_workspace
@@ -27,6 +27,8 @@ from tripstack.sources.tables import read_table
 MOST_WORDS = 5
 MIN_COUNT = 100
 BEST = 2000
+#: Bytes of text in a slice.
+SLICE_BYTES = 4 << 20
 #: Bytes of packed values that a group of the exchange should take.
 GROUP_BYTES = 24 << 20
 
@@ -42,6 +44,22 @@ _SEPARATOR = _BREAK.copy()
 _SEPARATOR[[32, 9]] = True
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as bytes: the first byte of each, then the second of each, and so on, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    rows = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(rows.T).view(kind).ravel()
+
+
+def unpack_all(table: pa.Table, column: str, kind: type) -> tuple[np.ndarray, list[int]]:
+    """The numbers of all rows one after another, and where each row's end."""
+    parts = [unpack(p, kind) for p in table[column].to_pylist()]
+    return np.concatenate([np.zeros(0, kind), *parts]), np.cumsum([len(p) for p in parts]).tolist()
+
+
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of ids, as ``left << 32 | right``, and how often each occurs."""
     codes = left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)
@@ -80,7 +98,7 @@ def slices_of_words(documents: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = 0
         for batch in batches:
-            for rows in bounded_slices(batch):
+            for rows in bounded_slices(batch, SLICE_BYTES):
                 w = split_words(rows.column("text"), lower=True, separators=_SEPARATOR)
                 if not len(w.hashes):
                     continue
@@ -90,8 +108,8 @@ def slices_of_words(documents: DataFrame) -> DataFrame:
                 mark[np.diff(marks.bounds) > 0] = marks.hashes
                 lang_of = np.repeat(lang, np.diff(w.bounds))
                 values, at, places = np.unique(mix(w.hashes ^ mix(mark + np.uint64(1))[lang_of]), return_index=True, return_inverse=True)
-                breaks = np.concatenate([[0], np.cumsum(_BREAK[w.data])])
-                cut = breaks[w.starts[1:]] > breaks[w.ends[:-1]]
+                breaks = np.flatnonzero(_BREAK[w.data])
+                cut = np.searchsorted(breaks, w.starts[1:]) > np.searchsorted(breaks, w.ends[:-1])
                 cut[w.bounds[(w.bounds > 0) & (w.bounds < len(w.hashes))] - 1] = True
                 lower = np.where((w.data >= 65) & (w.data <= 90), w.data + 32, w.data).astype(np.uint8).tobytes()
                 heads = [n.encode() + b"\t" for n in names]
@@ -123,17 +141,18 @@ def slices_of_words(documents: DataFrame) -> DataFrame:
 def _dealt(groups: int, name: int, values: np.ndarray, counts: np.ndarray, texts: tuple[np.ndarray, bytes] | None = None) -> pa.RecordBatch:
     """One row for every group that some of a slice's values go to."""
     order = np.arange(len(values))
-    which, (v, c, rows) = deal(values, groups, values, counts, order)
+    which, (rows,) = deal(values, groups, order)
+    rows = [np.frombuffer(r, order.dtype) for r in rows]
     words, sizes = [b""] * len(which), [b""] * len(which)
     if texts is not None:
         size, raw = texts
         ends = np.cumsum(size, dtype=np.int64)
         spans = list(zip((ends - size).tolist(), ends.tolist(), strict=True))
-        for k, packed in enumerate(rows):
-            mine = np.frombuffer(packed, order.dtype)
+        for k, mine in enumerate(rows):
             words[k] = b"".join([raw[a:b] for a, b in (spans[i] for i in mine.tolist())])
             sizes[k] = pack(size[mine])
-    columns = [pa.array(which), pa.array([name] * len(which), pa.int64()), *(pa.array(x, pa.binary()) for x in (v, c, words, sizes))]
+    packed = [pack(values[r]) for r in rows], [pack(counts[r]) for r in rows], words, sizes
+    columns = [pa.array(which), pa.array([name] * len(which), pa.int64()), *(pa.array(x, pa.binary()) for x in packed)]
     return pa.RecordBatch.from_arrays(columns, ["bucket", "slice", "v", "c", "texts", "sizes"])
 
 
@@ -144,7 +163,7 @@ def send_words(slices: DataFrame, groups: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                v, c, s = (np.frombuffer(row[k], t) for k, t in (("values", np.uint64), ("counts", np.uint32), ("sizes", np.uint32)))
+                v, c, s = (unpack(row[k], t) for k, t in (("values", np.uint64), ("counts", np.uint32), ("sizes", np.uint32)))
                 yield _dealt(groups, row["slice"], v, c, (s, row["texts"]))
 
     return slices.select("slice", "values", "counts", "texts", "sizes").mapInArrow(send, _SENT)
@@ -156,7 +175,7 @@ def send_pairs(slices: DataFrame, groups: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, packed in zip(batch["slice"].to_pylist(), batch["places"].to_pylist(), strict=True):
-                ids = np.frombuffer(packed, np.uint32)
+                ids = unpack(packed, np.uint32)
                 both = np.flatnonzero((ids[:-1] != NONE) & (ids[1:] != NONE))
                 if len(both):
                     yield _dealt(groups, name, *count_pairs(ids[both], ids[both + 1]))
@@ -172,7 +191,7 @@ def frequent_values(sent: DataFrame, groups: int, min_count: int) -> DataFrame:
     """
 
     def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        v, c, size = unpack(table, "v", np.uint64), unpack(table, "c", np.uint32), unpack(table, "sizes", np.uint32)
+        (v, ends), (c, _), (size, _) = (unpack_all(table, x, t) for x, t in (("v", np.uint64), ("c", np.uint32), ("sizes", np.uint32)))
         values, at, which = np.unique(v, return_index=True, return_inverse=True)
         total = np.bincount(which, c).astype(np.int64)
         found = np.flatnonzero(total >= min_count)
@@ -180,8 +199,7 @@ def frequent_values(sent: DataFrame, groups: int, min_count: int) -> DataFrame:
         ids = np.full(len(values), NONE)
         ids[found] = rank * groups + key[0].as_py()
         mine, rows = ids[which], []
-        ends = np.cumsum([len(x) // 8 for x in table["v"].to_pylist()])
-        for name, a, b in zip(table["slice"].to_pylist(), [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+        for name, a, b in zip(table["slice"].to_pylist(), [0, *ends[:-1]], ends, strict=True):
             keep = mine[a:b] != NONE
             if keep.any():
                 rows.append({"slice": name, "v": pack(v[a:b][keep]), "ids": pack(mine[a:b][keep])})
@@ -205,12 +223,12 @@ def replace_places(slices: DataFrame, found: DataFrame, words: bool) -> DataFram
     def replace(own: pa.Table, back: pa.Table) -> pa.Table:
         if not len(own) or not len(back):
             return pa.table({"slice": pa.array([], pa.int64()), "places": pa.array([], pa.binary())})
-        values, ids = unpack(back, "v", np.uint64), unpack(back, "ids", np.uint32)
+        (values, _), (ids, _) = unpack_all(back, "v", np.uint64), unpack_all(back, "ids", np.uint32)
         order = np.argsort(values)
         values, ids = values[order], ids[order]
-        old = unpack(own, "places", np.uint32)
+        old, _ = unpack_all(own, "places", np.uint32)
         if words:
-            keys, real = unpack(own, "values", np.uint64), old != NONE
+            keys, real = unpack_all(own, "values", np.uint64)[0], old != NONE
         else:
             real = (old[:-1] != NONE) & (old[1:] != NONE)
             keys = old[:-1][real].astype(np.uint64) << np.uint64(32) | old[1:][real]
@@ -231,7 +249,7 @@ def _unpacked(found: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                v, ids = np.frombuffer(row["v"], np.uint64), np.frombuffer(row["ids"], np.uint32)
+                v, ids = unpack(row["v"], np.uint64), unpack(row["ids"], np.uint32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids.astype(np.int64)), pa.array((v >> np.uint64(32)).astype(np.int64)),
