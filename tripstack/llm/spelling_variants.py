@@ -33,6 +33,8 @@ MIN_COUNT = 5
 TIMES = 5
 GROUP_WORDS = 4096
 BLOCK_ROWS = 256
+#: Words a task should compare; each is in four groups.
+TASK_WORDS = 20_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), 0xC3]] = True  # 0xC3 begins every character from U+00C0 to U+00FF
@@ -88,7 +90,7 @@ def count_words(documents: DataFrame, damage: int = DAMAGE, min_letters: int = M
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in bounded_slices(batch):
+            for rows in bounded_slices(batch, 4 << 20):
                 data, bounds = text_bytes(rows.column("text"))
                 if not len(data):
                     continue
@@ -102,8 +104,8 @@ def count_words(documents: DataFrame, damage: int = DAMAGE, min_letters: int = M
                 sums = np.array([zlib.crc32(lower[a:b]) for a, b in spans], np.uint32)
                 marks = _checksums(prefixes, of, sums[word], ends - starts)
                 hit = marks % damage == 0
-                letters = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
-                long = letters[ends[at]] - letters[starts[at]] >= min_letters
+                letters = np.cumsum(data & 0xC0 != 0x80, dtype=np.int32)
+                long = letters[ends[at] - 1] - letters[starts[at]] >= min_letters - 1
                 times = np.bincount(word[~hit], minlength=len(at))
                 found = Counter()
                 for i, mark in zip(word[hit].tolist(), marks[hit].tolist(), strict=True):
@@ -236,7 +238,8 @@ def near_words(words: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
                         )
 
     kinds = [pa.string(), pa.int64(), pa.int64(), pa.string()]
-    tiles = _tiles(_by_halves(words), group_words).repartition("tile").sortWithinPartitions("rule", "tile")
+    tasks = 1 + words.count() // TASK_WORDS
+    tiles = _tiles(_by_halves(words), group_words).repartition(tasks, "tile").sortWithinPartitions("rule", "tile")
     found = tiles.mapInArrow(compare, "word string, near long, form_n long, form string")
     best = F.min(F.struct((-F.col("form_n")).alias("less"), "form")).alias("best")
     return found.groupBy("word").agg(F.sum("near").alias("n_near"), best).select(
