@@ -83,29 +83,32 @@ def test_refused_batches_write_nothing(spark):
     assert sorted(r["status"] for r in ld.attempts().collect()) == ["failed", "failed"]
 
 
-def test_restart_after_stop_between_silver_and_gold(spark):
+@pytest.mark.parametrize("step", cl.STEPS)
+def test_a_stop_at_any_step_loses_no_trip(spark, step):
     b1 = batch(spark, [trip("A"), trip("B", pickup="2025-01-03 09:00:00", dropoff="2025-01-03 09:15:00")])
     b2 = batch(spark, [trip("A", pickup="2025-01-09 09:00:00", dropoff="2025-01-09 09:30:00", fare="30")],
                "b.csv", at(1))
-    b3 = batch(spark, [trip("D", pickup="2025-01-04 10:00:00", dropoff="2025-01-04 10:20:00")], "c.csv", at(2))
 
-    def stop(step):
-        if step == "silver_published":
+    def stop(done):
+        if done == step:
             raise cl.StopRequested("stop")
 
     ld = loader(spark)
     ld.load_batch(b1, "a.csv", at(0))
+    before, reader = sorted(tuple(r) for r in ld.silver().collect()), ld.silver()
     ld.options.stop_hook = stop
     with pytest.raises(cl.StopRequested):
         ld.load_batch(b2, "b.csv", at(1))
-    ld.options.stop_hook = None
     # A fresh loader over the same store, as after a process restart.
     resumed = cl.CanonicalLoader(ld.store)
-    r = resumed.load_batch(b2, "b.csv", at(1))
-    assert "2025-01-02" in r.summary["affected_dates"]
-    resumed.load_batch(b3, "c.csv", at(2))
-    assert gold_rows(resumed) == full_rebuild(spark, [b1, b2, b3])
-    assert resumed.store.pending_attempts().count() == 0
+    if step != "published":
+        assert sorted(tuple(r) for r in resumed.silver().collect()) == before
+    landed = b1.withColumn("source_file", F.lit("a.csv")).unionByName(b2)
+    cl.replay(resumed, landed, resume=True)
+    assert gold_rows(resumed) == full_rebuild(spark, [b1, b2])
+    assert sorted(tuple(r) for r in reader.collect()) == before  # an open reader keeps its version
+    assert resumed.layers.version == 2 and resumed.summaries().count() == 2
+    assert sorted(tuple(r) for r in resumed.layers.read("silver", version=1).collect()) == before
 
 
 def test_incremental_gold_equals_full_rebuild_for_random_batches(spark):
@@ -153,20 +156,15 @@ def test_upsert_accounting_counts(spark):
             r["new_trip_ids"], r["existing_trip_ids_matched"]) == (3, 2, 1, 1, 1)
 
 
-def test_stored_date_stats_sum_to_full_table_counts(spark):
+def test_stored_counts_add_up_to_what_the_checks_observe(spark):
     ld = loader(spark)
     ld.load_batch(batch(spark, [trip("A"), trip("B", zone="Zone C")]), "a.csv", at(0))
-    ld.load_batch(batch(spark, [trip("A", pickup="2025-01-05 09:00:00", dropoff="2025-01-05 09:20:00"),
-                                trip("E", pickup="2025-02-01 07:00:00", dropoff="2025-02-01 07:30:00")]),
-                  "b.csv", at(1))
-    stored = quality.totals_from_date_stats(ld.date_stats()).first().asDict()
-    full = quality.fold_one_row([quality.silver_stats(ld.silver()), quality.gold_stats(ld.gold())]).first().asDict()
-    for c in ("silver_rows", "silver_distinct_ids", "null_zone_cells", "gold_rows", "gold_distinct_keys",
-              "gold_trips", "distance_failing", "minutes_failing"):
-        assert stored[c] == full[c], c
-    assert stored["silver_revenue"] == pytest.approx(full["silver_revenue"])
-    assert sorted(r["pickup_month"] for r in ld.date_stats().select("pickup_month").distinct().collect()) == \
-        ["2025-01", "2025-02"]
+    last = batch(spark, [trip("A", pickup="2025-01-05 09:00:00", dropoff="2025-01-05 09:20:00"),
+                         trip("E", pickup="2025-02-01 07:00:00", dropoff="2025-02-01 07:30:00")])
+    ld.load_batch(last, "b.csv", at(1))
+    stored = quality.checks_from_stats(2, cl.PublishedLayers(ld.store).totals())
+    full = [r.asDict() for r in quality.cross_layer_quality_checks(last, ld.silver(), ld.gold()).collect()]
+    assert stored == full
 
 
 def test_replay_stops_at_a_failed_gate(spark, monkeypatch):
@@ -192,7 +190,7 @@ def test_any_error_is_recorded_as_a_failed_attempt(spark, monkeypatch):
     def broken(*args, **kwargs):
         raise OSError("disk")
 
-    monkeypatch.setattr(ld.store, "publish_dates", broken)
+    monkeypatch.setattr(ld.layers, "write", broken)
     with pytest.raises(OSError):
         ld.load_batch(batch(spark, [trip("A")], "a.csv", at(0)), "a.csv", at(0))
     assert ld.attempts().where("status = 'failed' and error_type = 'OSError'").count() == 1
@@ -201,14 +199,11 @@ def test_any_error_is_recorded_as_a_failed_attempt(spark, monkeypatch):
 def test_archive_holds_a_batch_once_after_a_crash_before_its_ledger_row(spark, monkeypatch):
     ld = loader(spark)
     rows = batch(spark, [trip("A"), trip("B")], "a.csv", at(0))
-    record = ld.store.record
 
-    def crash(records):
-        if any(r["record_type"] == "archive" for r in records):
-            raise OSError("disk")
-        record(records)
+    def crash(*args, **kwargs):
+        raise OSError("disk")
 
-    monkeypatch.setattr(ld.store, "record", crash)
+    monkeypatch.setattr(ld.layers, "publish", crash)
     with pytest.raises(OSError):
         ld.load_batch(rows, "a.csv", at(0))
     monkeypatch.undo()
@@ -216,14 +211,16 @@ def test_archive_holds_a_batch_once_after_a_crash_before_its_ledger_row(spark, m
     assert spark.read.parquet(ld.store.path(cl.BRONZE)).count() == 2
 
 
-def test_gate_finds_an_id_stored_on_two_dates(spark):
-    ld = loader(spark)
-    ld.load_batch(batch(spark, [trip("A"), trip("B", pickup="2025-01-03 09:00:00", dropoff="2025-01-03 09:15:00")]),
-                  "a.csv", at(0))
+def test_gate_finds_an_id_stored_on_any_two_dates(spark):
+    days = [trip(i, pickup=f"2025-01-0{d} 09:00:00", dropoff=f"2025-01-0{d} 09:15:00") for i, d in (("A", 2), ("B", 3), ("C", 4))]
+    silver = clean.clean_trips(batch(spark, days))
     # A made-up fault: trip A is also stored on the next day.
-    copy = ld.silver().where("trip_id = 'A'").withColumn("pickup_date", F.lit(dt.date(2025, 1, 3)))
-    ld.store.append(copy, cl.SILVER, ["pickup_date"])
-    result = ld.load_batch(batch(spark, [trip("C")], "b.csv", at(1)), "b.csv", at(1))
-    assert result.error_type == "QualityGateError"
-    assert ld.quality_results().where("check_name = 'trip_id_unique' and not passed").count() == 1
-    assert ld.silver().where("trip_id = 'C'").count() == 0
+    copy = silver.where("trip_id = 'A'").withColumn("pickup_date", F.lit(dt.date(2025, 1, 3)))
+    ld = loader(spark)
+    ld.adopt(silver.union(copy))
+    for hours, day in ((1, 4), (2, 3), (3, 2)):  # a batch for an untouched date, for the copy's and for the first
+        new = batch(spark, [trip("N", pickup=f"2025-01-0{day} 10:00:00", dropoff=f"2025-01-0{day} 10:15:00")])
+        assert ld.load_batch(new, "b.csv", at(hours)).error_type == "QualityGateError"
+    assert ld.quality_results().where("check_name = 'trip_id_unique' and not passed and observed = 1").count() == 3
+    assert ld.silver().where("trip_id = 'N'").count() == 0
+    assert ld.load_batch(batch(spark, [days[0]]), "c.csv", at(4)).status == "success"  # replaces both rows

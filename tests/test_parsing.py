@@ -19,6 +19,7 @@ from tripstack.sources.tables import MissingColumnsError
         ("2025-01-02 09:00:05.1234567", None),
         ("2025-02-30 10:00:00", None),
         ("2025-01-02 24:00:00", None),
+        ("2025-01-02 09:00\n", None),
         ("2025-01-02T09:00:00", None),
         (" 2025-01-02 09:00", None),
         ("2025-01-02 09:00:00+02:00", None),

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, data_dir, duckdb_rows
-from tripstack.jobs import health, mart, reports, tlc, trips
+from tripstack.jobs import health, history, layers, mart, reports, tlc, trips
 
 ROUNDED = {"daily_zone_trip_metrics", "gold_daily_zone_rounded", "daily_zone_mart_full",
            "daily_zone_mart_incremental"}
@@ -18,7 +18,9 @@ JOBS = [
             "mart_column_tests", "mart_grain_test", "silver_duplicate_ids", "mart_refresh_drift"]),
     (health, ["batch_accounting", "snapshot_profile", "snapshot_reconciliation", "data_freshness",
               "run_freshness", "quality_pass_rate", "quality_detail", "quality_rollup", "latest_attempt",
-              "audit_validation"]),
+              "audit_validation", "quality_history"]),
+    (history, ["trip_history", "delivery_lateness", "gold_restatements", "trip_quarantine"]),
+    (layers, ["ordered_layers", "partition_check_stats", "conformed_zone_metrics", "zone_demand_gaps"]),
     (tlc, ["tlc_source_month", "tlc_trip_key", "tlc_silver_candidates", "tlc_bronze_ingest"]),
 ]
 CASES = [(m, n) for m, names in JOBS for n in names]

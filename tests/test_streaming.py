@@ -10,7 +10,7 @@ from tripstack.jobs.streaming import streaming_tlc_bronze
 from tripstack.plans import canonical_load as cl
 from tripstack.session import new_workspace
 from tripstack.sources.store import LayerStore
-from tripstack.streaming.loads import canonical_batch_handler, landed_stream, run_until_caught_up
+from tripstack.streaming.loads import SplitDeliveryError, canonical_batch_handler, landed_stream, run_until_caught_up
 
 
 class Interrupt(RuntimeError):
@@ -50,7 +50,7 @@ def test_stream_resumes_without_loss_or_double_application(spark, tmp_path):
     for d, (f, t) in zip(deliveries, [("d1.csv", T0), ("d2.csv", T0 + dt.timedelta(hours=1)),
                                       ("d3.csv", T0 + dt.timedelta(hours=2))]):
         reference.load_batch(d, f, t)
-    assert sorted(tuple(r) for r in ld.gold().collect()) == sorted(tuple(r) for r in reference.gold().collect())
+    assert sorted(tuple(r) for r in cl.CanonicalLoader(ld.store).gold().collect()) == sorted(tuple(r) for r in reference.gold().collect())
     summaries = ld.store.run_summaries().collect()
     assert sorted(r["source_file"] for r in summaries) == ["d1.csv", "d2.csv", "d3.csv"]
 
@@ -60,3 +60,15 @@ def test_archive_stream_reads_a_table_of_several_part_files(spark, data_root, tm
     landed.repartition(3).write.parquet(str(tmp_path / "tlc_records.parquet"))
     expected = landed.drop("source_file", "landed_at").distinct().count()
     assert streaming_tlc_bronze(spark, str(tmp_path)).count() == expected
+
+
+def test_a_delivery_in_two_parts_stops_the_stream(spark, tmp_path):
+    rows = batch(spark, [trip("A"), trip("B")], "d.csv", T0)
+    for name in "AB":
+        rows.where(f"trip_id = '{name}'").coalesce(1).write.parquet(str(tmp_path / "landing" / f"part={name}"))
+    work = new_workspace(spark, "test-stream")
+    ld = cl.CanonicalLoader(LayerStore(spark, f"{work}/store"))
+    stream = landed_stream(spark, str(tmp_path / "landing"), rows.schema).drop("part")
+    with pytest.raises((StreamingQueryException, SplitDeliveryError)):
+        run_until_caught_up(stream, canonical_batch_handler(ld), f"{work}/ckpt")
+    assert ld.silver().count() == 1

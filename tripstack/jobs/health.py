@@ -99,7 +99,7 @@ DATA_FRESHNESS_SQL = f"""
 WITH a AS (SELECT count(*) AS n, count(*) FILTER (WHERE pickup_datetime IS NULL) AS inv,
                   CAST(max(pickup_datetime) AS DATE) AS newest FROM silver_trips),
 b AS (SELECT *, CASE WHEN n > 0 AND inv = 0 THEN newest END AS nd FROM a)
-SELECT CAST(CASE WHEN n > 0 THEN inv END AS BIGINT) AS invalid_pickup_rows, nd AS newest_pickup_date,
+SELECT CAST(inv AS BIGINT) AS invalid_pickup_rows, nd AS newest_pickup_date,
        CAST(DATE '{REPORT_TIME.date()}' - nd AS INTEGER) AS age_days,
        DATE '{REPORT_TIME.date()}' - nd < 0 AS future_warning,
        DATE '{REPORT_TIME.date()}' - nd > {MAX_DATA_AGE_DAYS} AS stale_warning
@@ -146,6 +146,25 @@ def quality_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 QUALITY_DETAIL_SQL = f"SELECT run_id, check_name, passed, observed, checked_at_utc FROM {_LATEST_QUALITY}"
 
 
+def quality_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures, pass rate, longest failing streak and current failure of every named check."""
+    return health.quality_history(read_table(spark, tables_dir, "quality_results"))
+
+
+QUALITY_HISTORY_SQL = """
+WITH r AS (SELECT run_id, max(checked_at_utc) AS t FROM quality_results GROUP BY run_id),
+c AS (SELECT check_name, run_id, bool_or(passed IS NOT TRUE) AS bad FROM quality_results GROUP BY ALL),
+o AS (SELECT c.*, t, row_number() OVER (PARTITION BY check_name ORDER BY t, run_id) AS i,
+             count(*) OVER (PARTITION BY check_name) AS n FROM c JOIN r USING (run_id)),
+e AS (SELECT a.check_name, a.i, a.t, coalesce(min(b.i), max(a.n) + 1) - a.i AS len, max(a.n) AS n
+      FROM o a LEFT JOIN o b ON b.check_name = a.check_name AND b.i > a.i AND NOT b.bad WHERE a.bad GROUP BY a.check_name, a.i, a.t)
+SELECT check_name, count(*) AS runs, count(*) FILTER (bad) AS failed_runs, count(*) FILTER (NOT bad) / count(*) AS pass_rate,
+       CAST(coalesce((SELECT max(len) FROM e WHERE e.check_name = o.check_name), 0) AS BIGINT) AS longest_failing_streak,
+       arg_max(run_id, i) FILTER (bad) AS last_failed_run,
+       (SELECT min(e.t) FROM e WHERE e.check_name = o.check_name AND e.i + e.len = e.n + 1) AS failing_since
+FROM o GROUP BY check_name"""
+
+
 def quality_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals, passes and failed names of the latest quality run against the latest summary."""
     return health.quality_rollup(read_table(spark, tables_dir, "quality_results"),

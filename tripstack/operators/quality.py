@@ -7,6 +7,7 @@ folded into one row, then unpivoted into ``(check_name, passed, observed)``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -120,65 +121,64 @@ def gold_stats_columns(gold: DataFrame, zone: str = "pickup_zone") -> list[Colum
     ]
 
 
-# Per-date counts behind the ten checks: summing them over dates gives the table totals,
-# because Gold keys contain the date and the canonical upsert keeps each trip ID in one date.
-DATE_STATS_SCHEMA = (
-    "pickup_date date, silver_rows bigint, silver_distinct_ids bigint, distance_not_above_zero bigint, "
-    "distance_failing bigint, minutes_not_above_zero bigint, minutes_failing bigint, null_zone_cells bigint, "
-    "silver_revenue double, gold_rows bigint, gold_distinct_keys bigint, gold_trips bigint, "
-    "gold_revenue double, gold_bad_cells bigint"
+# Per-date counts behind the ten checks. Added up over all dates they give the values that the checks observe.
+PARTITION_STATS_SCHEMA = (
+    "pickup_date date, silver_rows bigint, surplus_trip_rows bigint, nonpositive_distance bigint, "
+    "nonpositive_duration bigint, missing_measures bigint, missing_zones bigint, silver_revenue double, "
+    "gold_rows bigint, surplus_gold_rows bigint, gold_trips bigint, gold_revenue double, nonfinite_metrics bigint"
 )
-DATE_STATS_COLUMNS = tuple(f.split()[0] for f in DATE_STATS_SCHEMA.split(", "))
+PARTITION_STATS = tuple(f.split()[0] for f in PARTITION_STATS_SCHEMA.split(", "))[1:]
 
 
-def date_stats(silver: DataFrame, gold: DataFrame, zone: str = "pickup_zone") -> DataFrame:
-    """Per pickup date, every count of the ten checks (dates present in either layer).
+def partition_check_stats(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per pickup date of either layer, every count of the ten checks.
 
-    Distinct keys are counted by a two-level aggregation (per date and key, then
-    per date), which needs no row expansion; a null key counts as one value.
+    A trip ID belongs to its earliest date, so one that is held on two dates makes a surplus row on the later.
+    A null date comes last and counts as one date. A layer without rows on a date gives 0.
     """
-    x, m = F.col("trip_distance"), F.col("trip_minutes")
-    by_id = silver.groupBy("pickup_date", "trip_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(x <= 0).alias("a"), F.count_if(_not_positive("trip_distance")).alias("b"),
-        F.count_if(m <= 0).alias("c"), F.count_if(_not_positive("trip_minutes")).alias("d"),
-        (F.count_if(F.col("pickup_zone").isNull()) + F.count_if(F.col("dropoff_zone").isNull())).alias("z"),
-        F.sum("revenue").alias("r"),
-    )
-    s = by_id.groupBy("pickup_date").agg(
-        F.sum("n").alias("silver_rows"), F.count(F.lit(1)).alias("silver_distinct_ids"),
-        F.sum("a").alias("distance_not_above_zero"), F.sum("b").alias("distance_failing"),
-        F.sum("c").alias("minutes_not_above_zero"), F.sum("d").alias("minutes_failing"),
-        F.sum("z").alias("null_zone_cells"), F.sum("r").alias("silver_revenue"),
+    missing = [F.count_if(F.col(c).isNull() | F.isnan(c)) for c in ("trip_distance", "trip_minutes")]
+    counts = silver.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count(F.lit(1)).alias("surplus_trip_rows"),
+        F.count_if(F.col("trip_distance") <= 0).alias("nonpositive_distance"),
+        F.count_if(F.col("trip_minutes") <= 0).alias("nonpositive_duration"),
+        (missing[0] + missing[1]).alias("missing_measures"),
+        (F.count_if(F.col("pickup_zone").isNull()) + F.count_if(F.col("dropoff_zone").isNull())).alias("missing_zones"),
+        F.sum("revenue").alias("silver_revenue"),
     )
+    first = F.min(F.struct(F.col("pickup_date").isNull(), "pickup_date")).alias("first")
+    owned = silver.groupBy("trip_id").agg(first).groupBy("first.pickup_date").agg((-F.count(F.lit(1))).alias("surplus_trip_rows"))
     types = dict(gold.dtypes)
-    bad = None
-    for c in ("trip_count", "total_revenue", "avg_distance", "avg_trip_minutes", "peak_trip_share"):
-        term = F.count_if(_bad_cell(c, types[c]))
-        bad = term if bad is None else bad + term
-    by_key = gold.groupBy("pickup_date", zone).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("trip_count").alias("t"), F.sum("total_revenue").alias("r"),
-        bad.alias("bad"),
-    )
-    g = by_key.groupBy("pickup_date").agg(
-        F.sum("n").alias("gold_rows"), F.count(F.lit(1)).alias("gold_distinct_keys"),
-        F.sum("t").alias("gold_trips"), F.sum("r").alias("gold_revenue"), F.sum("bad").alias("gold_bad_cells"),
-    )
-    both = s.join(g, "pickup_date", "full")
-    zero = {c: 0 for c in DATE_STATS_COLUMNS[1:] if c not in ("silver_revenue", "gold_revenue", "gold_trips")}
-    fields = [f.split() for f in DATE_STATS_SCHEMA.split(", ")]
-    return both.fillna(zero).select(*[F.col(c).cast(t).alias(c) for c, t in fields])
-
-
-def totals_from_date_stats(per_date: DataFrame) -> DataFrame:
-    """One stats row (the shape of ``silver_stats`` plus ``gold_stats``) summed over dates."""
-    return per_date.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in DATE_STATS_COLUMNS[1:]
-          if c not in ("silver_revenue", "gold_revenue", "gold_trips")],
-        F.sum("silver_revenue").alias("silver_revenue"),
-        F.sum("gold_revenue").alias("gold_revenue"),
-        F.sum("gold_trips").alias("gold_trips"),
-    )
+    bad = [F.count_if(_bad_cell(c, types[c])) for c in
+           ("trip_count", "total_revenue", "avg_distance", "avg_trip_minutes", "peak_trip_share")]
+    by_zone = gold.groupBy("pickup_date", "pickup_zone").agg(
+        F.count(F.lit(1)).alias("gold_rows"), (F.count(F.lit(1)) - 1).alias("surplus_gold_rows"),
+        F.sum("trip_count").alias("gold_trips"), F.sum("total_revenue").alias("gold_revenue"),
+        (bad[0] + bad[1] + bad[2] + bad[3] + bad[4]).alias("nonfinite_metrics"),
+    ).drop("pickup_zone")
+    every = counts.unionByName(owned, allowMissingColumns=True).unionByName(by_zone, allowMissingColumns=True)
+    types = dict(f.split() for f in PARTITION_STATS_SCHEMA.split(", "))
+    return every.groupBy("pickup_date").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(types[c]).alias(c) for c in PARTITION_STATS])
+
+
+def checks_from_stats(raw_rows: int, total: dict[str, float]) -> list[dict]:
+    """The ten checks, decided from the per-date counts added up over all dates."""
+    gap = total["gold_revenue"] - total["silver_revenue"]
+    largest = max(1.0, abs(total["gold_revenue"]), abs(total["silver_revenue"]))
+    measured = total["missing_measures"] == 0
+    checks = [
+        ("bronze_nonempty", raw_rows > 0, raw_rows),
+        ("silver_nonempty", total["silver_rows"] > 0, total["silver_rows"]),
+        ("trip_id_unique", total["surplus_trip_rows"] == 0, total["surplus_trip_rows"]),
+        ("positive_distance", measured and total["nonpositive_distance"] == 0, total["nonpositive_distance"]),
+        ("positive_duration", measured and total["nonpositive_duration"] == 0, total["nonpositive_duration"]),
+        ("zones_complete", total["missing_zones"] == 0, total["missing_zones"]),
+        ("gold_grain_unique", total["surplus_gold_rows"] == 0, total["surplus_gold_rows"]),
+        ("gold_trip_counts_reconciled", total["gold_trips"] == total["silver_rows"], total["gold_trips"] - total["silver_rows"]),
+        ("gold_revenue_reconciled", math.isfinite(gap) and abs(gap) <= REVENUE_TOLERANCE * largest, round(gap, 6)),
+        ("gold_metrics_finite", total["nonfinite_metrics"] == 0, total["nonfinite_metrics"]),
+    ]
+    return [{"check_name": name, "passed": passed, "observed": float(observed)} for name, passed, observed in checks]
 
 
 def _check(name: str, passed: Column, observed: Column) -> Column:
@@ -234,17 +234,6 @@ def cross_layer_quality_checks(raw: DataFrame, silver: DataFrame, gold: DataFram
     return _unpivot(stats, _baseline_structs() + _cross_layer_structs())
 
 
-def cross_layer_stats(raw_rows: int, silver: DataFrame, gold: DataFrame, *extra: DataFrame) -> DataFrame:
-    """One row holding every count of the ten checks (plus any extra one-row frames)."""
-    raw = silver.sparkSession.range(1).select(F.lit(raw_rows).cast("long").alias("raw_rows"))
-    return fold_one_row([raw, silver_stats(silver), gold_stats(gold), *extra])
-
-
-def cross_layer_check_array() -> Column:
-    """The ten checks as an array of (check_name, passed, observed) over a stats row."""
-    return F.array(*(_baseline_structs() + _cross_layer_structs()))
-
-
 def tlc_quality_checks(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Eight checks of the raw-file load; ``observed`` counts rows or repeated keys."""
     return _unpivot(tlc_stats(bronze, silver, gold), tlc_check_structs())

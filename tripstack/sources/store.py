@@ -2,11 +2,9 @@
 
 All tables are Parquet under one root folder:
 
-* ``silver``, ``gold``  - partitioned by ``pickup_date``.  A publish overwrites
-  only the dates it carries (dynamic partition overwrite, which stages its
-  files and swaps them in on commit, so a publish may read the partitions it
-  replaces) and clears dates left empty by overwriting their folder with an
-  empty frame.
+* ``silver``, ``gold``  - partitioned by ``pickup_date``; numbered versions of both
+  are kept by :mod:`tripstack.sources.versions`.  The raw-file load instead overwrites
+  only the dates it carries (dynamic partition overwrite).
 * ``bronze``            - raw lines partitioned by ``batch_key``, the digest of a batch's content.
 * ``ledger``            - the append-only run ledger: one row per attempt
   event, check result, run summary or archive entry.  Quality results, run
@@ -35,7 +33,7 @@ UPSERT_TYPE = (
 LEDGER_SCHEMA = (
     "record_type string, attempt_id string, run_id string, recorded_utc timestamp, "
     "source_file string, arrived_at timestamp, status string, error_type string, "
-    "affected_dates array<string>, covers array<string>, "
+    "affected_dates array<string>, "
     "check_name string, passed boolean, observed double, "
     "mode string, source_file_name string, batch_digest string, batch_key string, "
     "processing_duration_seconds double, bronze_batch_rows bigint, silver_rows bigint, gold_rows bigint, "
@@ -49,12 +47,12 @@ CHECK = "check"
 SUMMARY = "summary"
 ARCHIVE = "archive"
 
-# Attempt statuses: an attempt that began publishing stays pending until a success covers it.
-PUBLISHING = "publishing"
+# Attempt statuses.
 SUCCESS = "success"
 FAILED = "failed"
 
 LEDGER = "ledger"
+VERSIONS = "versions"
 
 
 def _instant(value: object, kind: DataType) -> object:
@@ -163,7 +161,9 @@ class LayerStore:
 
     # -- run ledger --------------------------------------------------------------------
     def ledger(self) -> DataFrame:
-        return self.read(LEDGER, LEDGER_SCHEMA)
+        """Records of runs that changed nothing, and those stored with each published version."""
+        published = self.read(VERSIONS, f"record struct<{LEDGER_SCHEMA}>").where("record IS NOT NULL").select("record.*")
+        return self.read(LEDGER, LEDGER_SCHEMA).unionByName(published)
 
     def record(self, rows: Sequence[dict]) -> None:
         """Append ledger records in one write."""
@@ -173,7 +173,7 @@ class LayerStore:
     def attempts(self) -> DataFrame:
         return self.ledger().filter(F.col("record_type") == ATTEMPT).select(
             "attempt_id", "run_id", F.col("recorded_utc").alias("run_utc"), "source_file", "arrived_at",
-            "status", "error_type", "affected_dates", "covers",
+            "status", "error_type", "affected_dates",
         )
 
     def quality_results(self) -> DataFrame:
@@ -195,17 +195,6 @@ class LayerStore:
             F.col("bronze_batch_rows").alias("raw_rows"),
         )
 
-    def pending_attempts(self) -> DataFrame:
-        """Attempts that began publishing and were neither finished nor covered by a later success."""
-        a = self.attempts()
-        ok = a.filter(F.col("status") == SUCCESS)
-        closed = ok.select(F.col("attempt_id").alias("id")).unionByName(
-            ok.select(F.explode("covers").alias("id"))
-        )
-        return a.filter(F.col("status") == PUBLISHING).join(
-            closed, F.col("attempt_id") == F.col("id"), "left_anti"
-        ).select("attempt_id", "affected_dates")
-
 
 class StagedLanding:
     """Landed rows partitioned by batch key hash; :meth:`rows` prunes to one batch."""

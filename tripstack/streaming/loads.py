@@ -5,7 +5,8 @@ checkpoint folder.  Each micro-batch is split into deliveries (canonical) or
 files (raw-file archive), applied in landing order with the same batch code as
 the one-shot loads.  Exactly-once holds end to end: a micro-batch replayed
 after a crash skips deliveries the run ledger records as finished, and the
-archive merge adds only content it does not hold yet.
+archive merge adds only content it does not hold yet. A delivery whose rows arrive in
+two micro-batches stops the stream with an error, so that no row is lost unnoticed.
 """
 
 from __future__ import annotations
@@ -44,6 +45,18 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: Struct
     return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
+class SplitDeliveryError(RuntimeError):
+    """More rows of a delivery arrived after it had been applied."""
+
+
+def _check_whole(batch: DataFrame, done: DataFrame) -> None:
+    """Fail if a finished delivery comes again with other rows than before."""
+    for r in cl.deliveries_with(batch.join(done.withColumnRenamed("batch_digest", "_before"), ["source_file", "arrived_at"]), "_before"):
+        now = cl.batch_profile(cl.delivery_rows(batch, r["source_file"], r["arrived_at"])).first()
+        if now["batch_digest"] != r["_before"] if r["_before"] else now["valid_rows"]:
+            raise SplitDeliveryError(f"delivery {r['source_file']} of {r['arrived_at']} arrived in parts")
+
+
 def canonical_batch_handler(loader: cl.CanonicalLoader,
                             after_delivery: Callable[[tuple], None] | None = None):
     """A ``foreachBatch`` function applying each delivery of a micro-batch in arrival order."""
@@ -51,10 +64,8 @@ def canonical_batch_handler(loader: cl.CanonicalLoader,
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            done = cl.finished_deliveries(loader)
-            for delivery in cl.deliveries(batch):
-                if delivery in done:
-                    continue
+            _check_whole(batch, cl.finished_deliveries(loader))
+            for delivery in cl.open_deliveries(loader, batch):
                 cl.apply_in_order(loader, cl.delivery_rows(batch, *delivery), *delivery)
                 if after_delivery:
                     after_delivery(delivery)
