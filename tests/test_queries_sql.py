@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, data_dir, duckdb_rows
-from tripstack.jobs import health, history, layers, mart, reports, tlc, trips
+from tripstack.jobs import exports, health, history, layers, mart, reports, tlc, trips
 
 ROUNDED = {"daily_zone_trip_metrics", "gold_daily_zone_rounded", "daily_zone_mart_full",
            "daily_zone_mart_incremental"}
@@ -19,6 +19,7 @@ JOBS = [
     (health, ["batch_accounting", "snapshot_profile", "snapshot_reconciliation", "data_freshness",
               "run_freshness", "quality_pass_rate", "quality_detail", "quality_rollup", "latest_attempt",
               "audit_validation", "quality_history"]),
+    (exports, ["report_export"]),
     (history, ["trip_history", "delivery_lateness", "gold_restatements", "trip_quarantine"]),
     (layers, ["ordered_layers", "partition_check_stats", "conformed_zone_metrics", "zone_demand_gaps"]),
     (tlc, ["tlc_source_month", "tlc_trip_key", "tlc_silver_candidates", "tlc_bronze_ingest"]),

@@ -10,6 +10,7 @@ from tripstack.functions.parsing import (
 from tripstack.functions.trips import (
     PEAK_HOURS,
     content_hashes,
+    csv_line_bytes,
     is_peak,
     pickup_date,
     pickup_hour,
@@ -25,6 +26,7 @@ from tripstack.functions.trips import (
 __all__ = [
     "PEAK_HOURS",
     "content_hashes",
+    "csv_line_bytes",
     "finite_or_null",
     "has_visible_char",
     "is_peak",

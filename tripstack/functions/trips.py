@@ -101,6 +101,11 @@ def content_hashes(columns: Sequence[str]) -> tuple[Column, Column]:
     return F.xxhash64(*parts), F.xxhash64(F.lit("content"), *parts)
 
 
+def csv_line_bytes(columns: Sequence[str]) -> Column:
+    """Bytes of a row written as a CSV line in UTF-8 without quotes, line end included."""
+    return F.octet_length(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])) + 1
+
+
 def round_half_away(x: Column | str, places: int) -> Column:
     """Round half away from zero, at any size; non-finite values pass through."""
     return F.round(_col(x), places)

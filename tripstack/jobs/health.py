@@ -9,12 +9,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstack.jobs.sql_parts import half_up
 from tripstack.operators import health
-from tripstack.operators.clean import conform_silver
-from tripstack.operators.metrics import GOLD_COLUMNS
-from tripstack.sources.tables import read_table
+from tripstack.operators.clean import SILVER_SCHEMA, conform_silver
+from tripstack.operators.metrics import GOLD_COLUMNS, GOLD_SCHEMA
+from tripstack.sources.store import UPSERT_TYPE, empty_frame
+from tripstack.sources.tables import read_table, read_table_if_present
 
 # Report time and staleness thresholds of the health jobs.
 REPORT_TIME = dt.datetime(2025, 5, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -222,16 +224,48 @@ UNION ALL SELECT 'run_attempts', strftime(run_utc AT TIME ZONE 'UTC', '%Y-%m-%d
 FROM run_attempts WHERE NOT coalesce(status IN ('success', 'failed'), false)"""
 
 
-def health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One nested health record over the stored layers, checks, summaries and attempts."""
+# What the report reads of each table; a missing one counts as an empty table of this form.
+REPORTED_TABLES = {
+    "silver_trips": SILVER_SCHEMA,
+    "zone_day_metrics": GOLD_SCHEMA,
+    "quality_results": "run_id string, check_name string, passed boolean, observed double, checked_at_utc timestamp",
+    "run_summaries": "run_id string, run_utc timestamp, bronze_batch_rows bigint, silver_rows bigint, gold_rows bigint, "
+    "quality_checks_total bigint, quality_checks_passed bigint, processing_duration_seconds double, "
+    f"upsert {UPSERT_TYPE}",
+    "run_attempts": "run_utc timestamp, status string, error_type string",
+}
+
+
+def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame | None]:
+    """The tables of a deployment that the health report covers, None for each that does not exist."""
+    return {name: read_table_if_present(spark, tables_dir, name) for name in REPORTED_TABLES}
+
+
+def report_on(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
+    """The health record of a deployment of which some, or all, tables may be missing."""
+    found = {name: empty_frame(spark, REPORTED_TABLES[name]) if df is None else df for name, df in tables.items()}
     return health.health_report(
-        conform_silver(read_table(spark, tables_dir, "silver_trips")),
-        read_table(spark, tables_dir, "zone_day_metrics").select(*GOLD_COLUMNS),
-        read_table(spark, tables_dir, "quality_results"),
-        read_table(spark, tables_dir, "run_summaries"),
-        read_table(spark, tables_dir, "run_attempts"),
-        now=REPORT_TIME,
-        session_zone=_zone(spark),
-        max_data_age_days=MAX_DATA_AGE_DAYS,
-        max_run_age_hours=MAX_RUN_AGE_HOURS,
+        conform_silver(found["silver_trips"]), found["zone_day_metrics"].select(*GOLD_COLUMNS),
+        found["quality_results"], found["run_summaries"], found["run_attempts"],
+        now=REPORT_TIME, session_zone=_zone(spark), max_data_age_days=MAX_DATA_AGE_DAYS, max_run_age_hours=MAX_RUN_AGE_HOURS,
+        missing_tables=[name for name, df in tables.items() if df is None],
+    )
+
+
+def report_overview(report: DataFrame) -> DataFrame:
+    """The headline figures of a health record. Layer sizes are null unless both layers exist."""
+    both = ~F.arrays_overlap("missing_tables", F.array(F.lit("silver_trips"), F.lit("zone_day_metrics")))
+    status = F.col("status")
+    return report.select(
+        "missing_tables",
+        F.when(status == "failing", "failed_validation").when(status == "healthy", "passed").otherwise(status).alias("status"),
+        F.when(both, F.col("layers.silver_rows_observed")).alias("silver_rows"),
+        F.when(both, F.col("layers.gold_rows_observed")).alias("gold_rows"),
+        "checks.checks_total", "checks.checks_passed", F.col("run.run_id").alias("last_run_id"),
+        F.col("attempt.attempt_utc").alias("last_attempt_utc"),
     )
+
+
+def health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested health record over the stored layers, checks, summaries and attempts, missing ones named."""
+    return report_on(spark, stored_tables(spark, tables_dir))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.functions import content_hashes
+from tripstack.functions import content_hashes, csv_line_bytes
 
 MANIFEST_COLUMNS = ("source_file_name", "source_path", "source_byte_count", "source_sha256")
 
@@ -34,12 +34,11 @@ def file_manifest(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def delivery_manifest(landed: DataFrame) -> DataFrame:
     """One row per delivery of a landed table: lines, CSV byte size and content digest."""
     data_cols = [c for c in landed.columns if c not in ("source_file", "arrived_at", "line_no")]
-    line_text = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in data_cols])
     header_bytes = len(",".join(data_cols).encode("utf-8")) + 1
     h1, h2 = content_hashes([c for c in landed.columns if c not in ("source_file", "arrived_at")])
     per = landed.groupBy("source_file", "arrived_at").agg(
         F.count(F.lit(1)).alias("line_count"),
-        (F.sum(F.octet_length(line_text) + 1) + F.lit(header_bytes)).alias("csv_byte_count"),
+        (F.sum(csv_line_bytes(data_cols)) + F.lit(header_bytes)).alias("csv_byte_count"),
         F.sum(h1.cast("decimal(38,0)")).alias("_s1"),
         F.sum(h2.cast("decimal(38,0)")).alias("_s2"),
     )

@@ -35,7 +35,7 @@ LEDGER_SCHEMA = (
     "source_file string, arrived_at timestamp, status string, error_type string, "
     "affected_dates array<string>, "
     "check_name string, passed boolean, observed double, "
-    "mode string, source_file_name string, batch_digest string, batch_key string, "
+    "mode string, source_file_name string, source_byte_count bigint, batch_digest string, batch_key string, "
     "processing_duration_seconds double, bronze_batch_rows bigint, silver_rows bigint, gold_rows bigint, "
     "quality_checks_passed bigint, quality_checks_total bigint, date_partitions_refreshed bigint, "
     f"upsert {UPSERT_TYPE}"
@@ -184,7 +184,7 @@ class LayerStore:
     def run_summaries(self) -> DataFrame:
         return self.ledger().filter(F.col("record_type") == SUMMARY).select(
             "run_id", F.col("recorded_utc").alias("run_utc"), "mode", "source_file", "arrived_at",
-            "source_file_name", "batch_digest", "processing_duration_seconds", "bronze_batch_rows",
+            "source_file_name", "source_byte_count", "batch_digest", "processing_duration_seconds", "bronze_batch_rows",
             "silver_rows", "gold_rows", "quality_checks_passed", "quality_checks_total",
             "date_partitions_refreshed", "affected_dates", "upsert",
         )

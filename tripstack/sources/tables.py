@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_table_if_present(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """The same, or None if there is no such table."""
+    try:
+        return read_table(spark, tables_dir, name)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def supported_suffix(path: Column) -> Column:
     """True when a file name ends in .csv or .parquet, case ignored."""
     lower = F.lower(path)
@@ -53,17 +64,18 @@ def resolve_columns(df: DataFrame, wanted: Iterable[str]) -> dict[str, str]:
     return {w: by_lower[w.lower()] for w in wanted if w.lower() in by_lower}
 
 
-def read_batch_file(spark: SparkSession, path: str) -> DataFrame:
+def read_batch_file(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read one batch file as landed, with a ``line_no`` giving its input order.
 
     CSV is read with a header and every column as text, so IDs such as ``001``
-    stay verbatim.  ``line_no`` is 1-based; it is computed per file split and
-    offset by the row counts of earlier splits, so no task sees the whole file.
+    stay verbatim. Quoted fields may hold commas, doubled quotes and line breaks.  ``line_no`` is 1-based;
+    it is computed per file split and offset by the row counts of earlier splits. A CSV file is split only
+    with ``line_breaks=False``, for files known to have none inside fields.
     """
     if not path.lower().endswith(SUPPORTED_SUFFIXES):
         raise UnsupportedSourceError(f"unsupported batch file suffix: {path}")
     if path.lower().endswith(".csv"):
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        df = spark.read.options(header=True, quote='"', escape='"', multiLine=line_breaks).csv(path)
     else:
         df = spark.read.parquet(path)
     return with_line_numbers(df)
