@@ -113,3 +113,16 @@ def test_stored_date_stats_match_full_checks(spark):
     full = {r["check_name"]: r["observed"] for r in quality.tlc_quality_checks(ld.archive(), ld.silver(), ld.gold()).collect()}
     last = {r["check_name"]: r["observed"] for r in ld.checks().filter(F.col("source_file") == "/t/2025-02/b.parquet").collect()}
     assert last == full and full["silver_nonempty"] == 2 and full["bronze_nonempty"] == 3
+
+
+def test_months_loaded_newest_first(spark):
+    day = dt.datetime(2025, 1, 31, 23, 0)
+    january = [rec("/t/2025-01/a.parquet", L0, pu=day, do=day + dt.timedelta(minutes=9)), rec("/t/2025-01/b.parquet", L0, fare=9.0)]
+    february = [rec("/t/2025-02/a.parquet", L0, pu=day, do=day + dt.timedelta(minutes=9), fare=30.0), rec("/t/2025-02/a.parquet", L0, vendor=2)]
+    loader = tl.TlcLoader(LayerStore(spark, new_workspace(spark, "test-months")))
+    log = tl.load_by_month(loader, rows(spark, january + february + [rec("/t/resend/c.parquet", L0, vendor=3)]))
+    # January's row of the trip that both months hold comes later and stays.
+    assert [(r["source_path"], r["bronze_rows"], r["silver_rows"]) for r in log] == [("2025-02", 2, 2), ("2025-01", 4, 3), ("", 5, 4)]
+    assert {r["source_month"]: r["trips"] for r in tl.silver_by_month(loader.silver()).collect()} == {"2025-02": 1, "2025-01": 2, "": 1}
+    exported = loader.store.path(f"{tl.EXPORTS}/{log[-1]['run_id']}/gold")
+    assert spark.read.option("header", True).csv(exported).count() == log[-1]["gold_rows"]

@@ -247,3 +247,14 @@ def tlc_silver_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TLC_SILVER_BY_MONTH_SQL = f"""
 WITH {_CANDIDATES_SQL} SELECT source_month, CAST(count(*) AS BIGINT) AS trips FROM candidates GROUP BY source_month"""
+
+
+def tlc_late_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layer sizes after each month when older months arrive late, and the trips each month has in the end."""
+    loader = tl.TlcLoader(LayerStore(spark, new_workspace(spark, "tlc-months")))
+    tl.load_by_month(loader, _landed(spark, tables_dir))
+    final = tl.silver_by_month(loader.silver()).withColumnRenamed("trips", "final_trips")
+    log = loader.run_log().select(
+        F.col("source_path").alias("source_month"), "bronze_rows", "silver_rows", "gold_rows", "date_partitions_refreshed"
+    )
+    return log.join(final, "source_month", "left").fillna(0, ["final_trips"])

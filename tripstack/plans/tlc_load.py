@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tripstack.functions import source_month
 from tripstack.operators import quality, tlc
+from tripstack.sources.exports import write_csv
 from tripstack.sources.store import LayerStore, date_list_filter, literal_rows
 from tripstack.sources.tables import require_columns
 
@@ -190,16 +191,10 @@ class TlcLoader:
         )
 
     def export(self, run_id: str) -> None:
-        """Gold by date and location, and this run's checks by name, as headered CSV.
-
-        Both are bounded (Gold has one row per date and location whatever the raw
-        volume), so each is written as one sorted file without a global sort.
-        """
-        base = f"{EXPORTS}/{run_id}"
-        gold = self.gold().coalesce(1).sortWithinPartitions("pickup_date", "pickup_location_id")
-        gold.write.option("header", True).csv(self.store.path(f"{base}/gold"))
-        checks = self.checks().filter(F.col("run_id") == run_id).coalesce(1).sortWithinPartitions("check_name")
-        checks.write.option("header", True).csv(self.store.path(f"{base}/checks"))
+        """Gold by date and location, and this run's checks by name, as sorted CSV files with headers."""
+        folder = self.store.path(f"{EXPORTS}/{run_id}")
+        write_csv(self.gold().orderBy("pickup_date", "pickup_location_id"), f"{folder}/gold")
+        write_csv(self.checks().filter(F.col("run_id") == run_id).orderBy("check_name"), f"{folder}/checks")
 
 
 def landed_files(landed: DataFrame) -> list[str]:
@@ -225,6 +220,14 @@ def replay(loader: TlcLoader, landed: DataFrame, files: list[str] | None = None)
     return out
 
 
+def load_by_month(loader: TlcLoader, landed: DataFrame) -> list[dict]:
+    """Load all files of a month as one batch, the newest month first and files without a month last."""
+    by_month = landed.withColumn("_month", source_month("source_file"))
+    staged = loader.store.stage_by_key(by_month, f"landing/{uuid.uuid4().hex}", ["_month"])
+    months = sorted((r["_month"] for r in staged.df.select("_month").distinct().collect()), reverse=True)
+    return [loader.load_file(staged.rows(m).drop("_month"), m) for m in months]
+
+
 def silver_by_month(silver: DataFrame) -> DataFrame:
     """Trips per source month of the trip layer; the counts sum to its size."""
     return silver.groupBy("source_month").agg(F.count(F.lit(1)).cast("long").alias("trips"))
