@@ -3,8 +3,8 @@
 Every eight words, taken at every fourth word, form a window. The smallest of its word-pair hashes under
 each of ``BANDS`` orders is looked up among those of all eight-word windows of the templates. A notice of
 five words or more always has a window in the text whose pairs agree with one of its own to 4 in 7 at
-least, so one band or more collides with a probability of 1 - (3 / 7) ** BANDS, over 0.9999. A template
-counts only if enough of its shingles occur near the window.
+least, so one band or more collides with a probability of 1 - (3 / 7) ** BANDS, over 0.9999; with the four words of
+the shortest tags it is over 0.998. A template counts only if enough of its shingles occur near the window.
 
 Whole licence texts and file headers are long and alike. Every run of five words of a document is looked up
 among theirs, and a text counts if enough of its runs occur. Of texts of different licences that mostly share
@@ -34,6 +34,26 @@ TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+#: What authors call the licences when they write a notice of their own.
+NAMES = {
+    "AGPL-3.0": ("GNU Affero General Public License v3.0", "AGPL-3.0 license"),
+    "Apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 license"),
+    "BSD-3-Clause": ("BSD 3-Clause license", "3-Clause BSD license"),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License",),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License",),
+    "GPL-3.0": ("GNU General Public License v3.0", "GPL-3.0 license"),
+    "MIT": ("MIT license",),
+    "MPL-2.0": ("Mozilla Public License 2.0", "MPL-2.0 license"),
+}
+WORDINGS = ("licensed under the {}", "released under the {}", "distributed under the {}", "available under the {}", "the terms of the {}")
+
+
+def notices() -> list[tuple[str, str]]:
+    """Licences with the notices that stand for them: their own, common wordings, and SPDX tags."""
+    named = [(name, wording.format(called)) for name, names in NAMES.items() for called in names for wording in WORDINGS]
+    return [*TEMPLATES.items(), *named, *((name, f"SPDX-License-Identifier: {name}") for name in TEMPLATES)]
+
+
 #: The header that the GNU licences ask for in every file: licence, its name and its version.
 GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 {0} as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later
@@ -91,11 +111,10 @@ def _band_keys(texts: DataFrame, words: str, stride: int) -> DataFrame:
 
 
 def _shingles(words: Column) -> Column:
-    """Distinct runs of ``SHINGLE_WORDS`` words, as text; fewer words are one run."""
-    count = F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1))
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(1), count), lambda i: F.array_join(F.slice(words, i, F.lit(SHINGLE_WORDS)), " "))
-    )
+    """Distinct runs of ``SHINGLE_WORDS`` words, or of as many as the notice has, as text."""
+    size = F.least(F.size("notice"), F.lit(SHINGLE_WORDS))
+    count = F.greatest(F.size(words) - size + 1, F.lit(1))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), count), lambda i: F.array_join(F.slice(words, i, size), " ")))
 
 
 def _runs(texts: DataFrame) -> DataFrame:
@@ -135,17 +154,17 @@ def find_texts(documents: DataFrame, texts: tuple[tuple[str, str], ...]) -> Data
     return per.select("doc_id", F.explode(kept).alias("t")).select("doc_id", "t.license", "t.contained")
 
 
-def find_licenses(documents: DataFrame, templates: dict[str, str]) -> DataFrame:
+def find_licenses(documents: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
     """One row per document and licence found: doc_id, license and the share of its shingles found (0.8 or more).
 
-    ``templates`` are short notices; whole licence texts and file headers are always looked for.
+    ``templates`` are licences with short notices, any number for each; whole licence texts and file headers are always looked for.
 
     Notices are matched by words of letters and digits, A to Z in either case. Null and empty texts have
     none. Rows that share a doc_id give one row per licence. Templates without words are an error.
     """
     if len(templates) > MOST_TEMPLATES or not templates:
         raise ValueError(f"between 1 and {MOST_TEMPLATES} templates are needed")
-    known = documents.sparkSession.createDataFrame(list(templates.items()), "license string, text string")
+    known = documents.sparkSession.createDataFrame(templates, "license string, text string")
     known = known.select("license", normalised_words(F.col("text")).alias("notice"))
     known = known.withColumn("shingles", _shingles(F.col("notice")))
     index = _band_keys(known, "notice", 1).select("band", "key", "license", "notice", "shingles").distinct()
@@ -155,7 +174,7 @@ def find_licenses(documents: DataFrame, templates: dict[str, str]) -> DataFrame:
         "words", F.greatest(F.col("start") + 1 - F.size("notice"), F.lit(1)), 2 * F.size("notice") + WINDOW
     )
     share = F.size(F.array_intersect(_shingles(F.col("around")), F.col("shingles"))) / F.size("shingles")
-    near = met.select("doc_id", "license", "shingles", around.alias("around"))
+    near = met.select("doc_id", "license", "notice", "shingles", around.alias("around"))
     # Filtering after the aggregate keeps the check of shingles off the rows that still hold whole texts.
     notices = near.groupBy("doc_id", "license").agg(F.max(share).alias("contained")).where(F.col("contained") >= CONTAINED)
     both = notices.unionByName(find_texts(documents, license_texts()))
@@ -164,4 +183,4 @@ def find_licenses(documents: DataFrame, templates: dict[str, str]) -> DataFrame:
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices, texts and file headers in all documents."""
-    return find_licenses(read_table(spark, tables_dir, "documents"), TEMPLATES)
+    return find_licenses(read_table(spark, tables_dir, "documents"), notices())
