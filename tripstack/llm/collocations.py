@@ -11,7 +11,6 @@ where the slices' counts are added up; back come the ids of the frequent pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
