@@ -44,8 +44,6 @@ def daily_zone_aggregate(
     if drop_null_keys:
         src = src.filter(F.col("pickup_date").isNotNull() & F.col(zone).isNotNull())
     trip_count = F.count(F.lit(1)) if count_rows else F.count("trip_id")
-    # Rounded means use an order-independent mean, so a value on a rounding tie rounds the same way
-    # however the work was split.
     agg = src.groupBy("pickup_date", zone).agg(
         trip_count.cast("long").alias("trip_count"),
         F.sum("revenue").alias("total_revenue"),

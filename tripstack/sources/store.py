@@ -212,10 +212,6 @@ class StagedLanding:
         return self.df.filter(cond).drop("_batch_hash")
 
 
-def without_partition_column(schema: str) -> str:
-    return ", ".join(f for f in schema.split(", ") if not f.startswith("pickup_date "))
-
-
 def date_list_filter(dates: Iterable[dt.date], keep: bool = True) -> Column:
     """A literal ``pickup_date IN (...)`` predicate; it prunes date partitions at the scan."""
     values = sorted(dates)
