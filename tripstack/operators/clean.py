@@ -118,12 +118,12 @@ def clean_trips(raw: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame
     return clean_coerced(coerce_trip_records(raw), order)
 
 
-def clean_coerced(coerced: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
-    """Coerced rows -> one clean trip per ``trip_id`` (its last valid row)."""
+def clean_coerced(coerced: DataFrame, order: Sequence[str] = INPUT_ORDER, keep: Sequence[str] = ()) -> DataFrame:
+    """Coerced rows -> one clean trip per ``trip_id`` (its last valid row), with the further columns ``keep``."""
     valid = coerced.filter(is_valid_trip())
     order = [c for c in order if c in valid.columns]
     latest = keep_last_per_key(valid, "trip_id", order)
-    return with_trip_features(latest).select(*SILVER_COLUMNS)
+    return with_trip_features(latest).select(*SILVER_COLUMNS, *keep)
 
 
 def conform_silver(df: DataFrame) -> DataFrame:

@@ -157,7 +157,7 @@ class LayerStore:
         """
         keyed = df.withColumn("_batch_hash", F.xxhash64(*key_columns))
         self.overwrite(keyed, name, ["_batch_hash"])
-        return StagedLanding(self.spark.read.parquet(self.path(name)), tuple(key_columns))
+        return StagedLanding(self.spark.read.schema(keyed.schema).parquet(self.path(name)), tuple(key_columns))
 
     # -- run ledger --------------------------------------------------------------------
     def ledger(self) -> DataFrame:

@@ -28,6 +28,14 @@ class EmptyBatchError(ValueError):
     """A batch has no rows, or no row passes validation."""
 
 
+class OpenQuoteError(ValueError):
+    """A quote of a CSV file stays open, or text follows a closing quote."""
+
+
+class LongRecordError(ValueError):
+    """A record of a CSV file has more fields than its header."""
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the landed table ``name`` from a tables folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
