@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -60,6 +61,20 @@ def test_archive_keeps_columns_that_the_source_adds(spark):
     assert ld.archive().count() == 4
 
 
+def test_archive_merge_reads_only_the_months_of_the_file(spark):
+    months = [dt.datetime(2025, m, 5, 8) for m in (1, 2, 3)] + [None]
+    ld = tl.TlcLoader(LayerStore(spark, new_workspace(spark, "test-tlc")), tl.TlcOptions(export=False))
+    first = rows(spark, [rec("/t/a.parquet", L0, pu=m) for m in months])
+    ld.merge_archive(first, "a")
+    for wanted in ([months[1]], [months[3]], months[:2]):
+        resent = rows(spark, [rec("/t/b.parquet", L0, pu=m) for m in wanted])
+        plan = ld.archived_hashes(resent)._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^\]]*_pickup_month", plan)
+        assert ld.archived_hashes(resent).count() == len(wanted)
+        ld.merge_archive(resent, "b")
+    assert ld.archive().count() == 4 and "_pickup_month" not in ld.full_archive().columns
+
+
 def test_archive_is_insert_only_and_idempotent(spark):
     f1 = rows(spark, [rec("/t/2025-01/a.parquet", L0), rec("/t/2025-01/a.parquet", L0),
                       rec("/t/2025-01/a.parquet", L0, fare=20.0)])

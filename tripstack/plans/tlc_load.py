@@ -5,7 +5,8 @@ For each landed file, in landing order:
 1. The file's rows are conformed (names matched ignoring case) and hashed;
    rows whose content is not archived yet are appended to the insert-only
    archive, each copy once, stamped with its hash, file, month, ingest time and
-   batch id.
+   batch id.  The archive is partitioned by pickup month.  Equal rows have equal
+   pickup times, so a file is compared with the months it holds and no others.
 2. The file's valid trips (one per hashed key) replace whole trip-layer rows of
    the same key or are inserted.  The key contains the pickup time, so a trip
    never changes date: only the file's own pickup dates are rewritten.
@@ -26,7 +27,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.functions import source_month
@@ -50,6 +51,9 @@ RUN_LOG_SCHEMA = (
     "quality_checks_total bigint, duration_seconds double, status string"
 )
 ARCHIVE_STORED_SCHEMA = tlc.ARCHIVE_SCHEMA + ", record_hash string, batch_id string"
+# Partition of an archived row; Spark's default partition name cannot be filtered by value, hence a name for null.
+PICKUP_MONTH = "_pickup_month"
+NO_MONTH = "none"
 
 
 class SourceMissingError(FileNotFoundError):
@@ -68,6 +72,10 @@ class TlcOptions:
     clock: Callable[[], dt.datetime] = field(default=lambda: dt.datetime.now(dt.timezone.utc))
 
 
+def _pickup_month() -> Column:
+    return F.coalesce(F.date_format("tpep_pickup_datetime", "yyyy-MM"), F.lit(NO_MONTH))
+
+
 class TlcLoader:
     """Applies raw trip files to one :class:`LayerStore`."""
 
@@ -79,13 +87,16 @@ class TlcLoader:
 
     def archive(self) -> DataFrame:
         """The row archive with the known columns; :meth:`full_archive` adds those that the source gained later."""
-        return self.store.read(ARCHIVE, ARCHIVE_STORED_SCHEMA)
+        return self._archived().drop(PICKUP_MONTH)
+
+    def _archived(self) -> DataFrame:
+        return self.store.read(ARCHIVE, f"{ARCHIVE_STORED_SCHEMA}, {PICKUP_MONTH} string")
 
     def full_archive(self) -> DataFrame:
         """The row archive with every column of any file, null where a file lacked it."""
         if not self.store.exists(ARCHIVE):
             return self.archive()
-        return self.spark.read.option("mergeSchema", True).parquet(self.store.path(ARCHIVE))
+        return self.spark.read.option("mergeSchema", True).parquet(self.store.path(ARCHIVE)).drop(PICKUP_MONTH)
 
     def silver(self) -> DataFrame:
         return self.store.read(SILVER, tlc.SILVER_SCHEMA).select(*tlc.SILVER_COLUMNS)
@@ -103,12 +114,17 @@ class TlcLoader:
         if self.options.stop_hook:
             self.options.stop_hook(step)
 
+    def archived_hashes(self, rows: DataFrame) -> DataFrame:
+        """Content hashes of the archived rows in the pickup months of some raw rows; only these partitions are read."""
+        months = [r[0] for r in tlc.conform(rows).select(_pickup_month()).distinct().collect()]
+        return self._archived().where(F.col(PICKUP_MONTH).isin(months)).select("record_hash")
+
     def merge_archive(self, rows: DataFrame, batch_id: str) -> None:
         """Append rows whose content is not archived yet; copies inside the file enter once."""
-        fresh = tlc.archive_rows(rows).join(self.archive().select("record_hash"), "record_hash", "left_anti")
+        fresh = tlc.archive_rows(rows).join(self.archived_hashes(rows), "record_hash", "left_anti")
         added = [F.col(f"`{c}`") for c in tlc.new_columns(fresh)]
         self.store.append(fresh.withColumn("batch_id", F.lit(batch_id)).select(
-            *tlc.ARCHIVE_COLUMNS, "record_hash", "batch_id", *added), ARCHIVE)
+            *tlc.ARCHIVE_COLUMNS, "record_hash", "batch_id", *added, _pickup_month().alias(PICKUP_MONTH)), ARCHIVE, [PICKUP_MONTH])
 
     def load_file(self, rows: DataFrame, source_file: str, source_exists: bool = True) -> dict:
         """Apply one landed file; returns its run-log record.  Raises on a missing source or failed check."""
