@@ -2,7 +2,8 @@
 
 One pass counts simple statistics of every text. Sequential covering then learns an ordered list of
 rules from labelled documents: each rule is a conjunction of thresholds, grown on two thirds of the
-sample and pruned on the rest. The list becomes one Spark conditional expression that anybody can read.
+sample and pruned on the rest. A rule keeps or rejects what it covers, and the first that covers a text
+decides. The list becomes one Spark conditional expression that anybody can read.
 """
 
 from __future__ import annotations
@@ -115,19 +116,19 @@ def _covers(rule: tuple[Condition, ...], x: dict[str, np.ndarray]) -> np.ndarray
     return out
 
 
-def _grow(x: dict[str, np.ndarray], bad: np.ndarray) -> tuple[Condition, ...]:
-    """Add the threshold that gains most information about bad rows until only those are covered."""
+def _grow(x: dict[str, np.ndarray], wanted: np.ndarray) -> tuple[Condition, ...]:
+    """Add the threshold that gains most information about wanted rows until only those are covered."""
     rule: tuple[Condition, ...] = ()
-    inside = np.ones(len(bad), dtype=bool)
-    while len(rule) < 4 and inside.any() and not bad[inside].all():
-        p, n = bad[inside].sum(), inside.sum()
+    inside = np.ones(len(wanted), dtype=bool)
+    while len(rule) < 4 and inside.any() and not wanted[inside].all():
+        p, n = wanted[inside].sum(), inside.sum()
         best = (0.0, None)
         for name, values in x.items():
             v = values[inside]
             for t in np.unique(np.quantile(v, np.linspace(0.02, 0.98, 49))):
                 for above in (True, False):
                     hit = v > t if above else v <= t
-                    a, b = bad[inside][hit].sum(), hit.sum()
+                    a, b = wanted[inside][hit].sum(), hit.sum()
                     if a and b < n and (gain := a * (np.log2(a / b) - np.log2(p / n))) > best[0] + 1e-9:
                         best = (gain, Condition(name, above, float(t)))
         if best[1] is None:
@@ -137,12 +138,12 @@ def _grow(x: dict[str, np.ndarray], bad: np.ndarray) -> tuple[Condition, ...]:
     return rule
 
 
-def _prune(rule: tuple[Condition, ...], x: dict[str, np.ndarray], bad: np.ndarray) -> tuple[tuple[Condition, ...], float]:
-    """The prefix of a rule that tells bad rows best on rows it was not grown on, and its precision there."""
+def _prune(rule: tuple[Condition, ...], x: dict[str, np.ndarray], wanted: np.ndarray) -> tuple[tuple[Condition, ...], float]:
+    """The prefix of a rule that tells wanted rows best on rows it was not grown on, and its precision there."""
 
     def worth(r: tuple[Condition, ...]) -> tuple[float, float]:
         hit = _covers(r, x)
-        p, n = bad[hit].sum(), (~bad[hit]).sum()
+        p, n = wanted[hit].sum(), (~wanted[hit]).sum()
         return (p - n) / max(1, p + n), p / max(1, p + n)
 
     best = max((rule[:i] for i in range(1, len(rule) + 1)), key=lambda r: (worth(r)[0], -len(r)))
@@ -150,7 +151,12 @@ def _prune(rule: tuple[Condition, ...], x: dict[str, np.ndarray], bad: np.ndarra
 
 
 def learn_rules(x: dict[str, np.ndarray], good: np.ndarray, precision: float = 0.8, most: int = 12) -> list[Rule]:
-    """An ordered list of rules that reject; what no rule covers is kept. Without bad rows it is empty."""
+    """An ordered list of rules; what no rule covers is kept. Without bad rows it is empty.
+
+    Each step learns one rule that rejects and one that keeps, from the rows that no earlier rule covers. On held-out
+    rows, a share of ``precision`` of what the first covers must be bad, and the second must avoid that share of the bad
+    rows that chance would give it. The one with fewer conditions enters the list; on a tie, the one that rejects.
+    """
     rules: list[Rule] = []
     left = np.ones(len(good), dtype=bool)
     held = np.arange(len(good)) % 3 == 2
@@ -158,14 +164,21 @@ def learn_rules(x: dict[str, np.ndarray], good: np.ndarray, precision: float = 0
         grow, prune = left & ~held, left & held
         if (~good[grow]).sum() < 5 or not prune.any():
             break
-        rule = _grow({k: v[grow] for k, v in x.items()}, ~good[grow])
-        if not rule:
-            break
-        rule, right = _prune(rule, {k: v[prune] for k, v in x.items()}, ~good[prune])
-        if right < precision:
+        found = []
+        for keep in (False, True):
+            wanted = good == keep
+            rule = _grow({k: v[grow] for k, v in x.items()}, wanted[grow])
+            if rule:
+                rule, right = _prune(rule, {k: v[prune] for k, v in x.items()}, wanted[prune])
+                wrong_at_most = (1 - precision) * ((~good[prune]).mean() if keep else 1)
+                if 1 - right <= wrong_at_most + 1e-9:
+                    found.append(Rule(rule, keep))
+        if not found:
             break
-        rules.append(Rule(rule, False))
-        left &= ~_covers(rule, x)
+        rules.append(min(found, key=lambda r: len(r.conditions)))
+        left &= ~_covers(rules[-1].conditions, x)
+    while rules and rules[-1].keep:  # the rest is kept anyway
+        rules.pop()
     return rules
 
 
