@@ -141,3 +141,25 @@ def test_months_loaded_newest_first(spark):
     assert {r["source_month"]: r["trips"] for r in tl.silver_by_month(loader.silver()).collect()} == {"2025-02": 1, "2025-01": 2, "": 1}
     exported = loader.store.path(f"{tl.EXPORTS}/{log[-1]['run_id']}/gold")
     assert spark.read.option("header", True).csv(exported).count() == log[-1]["gold_rows"]
+
+
+def test_waiting_files_load_in_one_run_as_if_one_by_one(spark):
+    later, day = L0 + dt.timedelta(days=1), dt.datetime(2025, 1, 6, 9)
+    files = {
+        "/t/2025-01/b.parquet": [rec("/t/2025-01/b.parquet", L0), rec("/t/2025-01/b.parquet", L0, vendor=2, fare=-1.0)],
+        "/t/2025-01/a.parquet": [rec("/t/2025-01/a.parquet", later, fare=30.0), rec("/t/2025-01/a.parquet", later, pu=day, do=day + dt.timedelta(minutes=9))],
+        "/t/c.parquet": [rec("/t/c.parquet", later, fare=40.0, vendor=None), rec("/t/c.parquet", later, fare=30.0)],
+    }
+    single, together = (tl.TlcLoader(LayerStore(spark, new_workspace(spark, "test-tlc"))) for _ in range(2))
+    for _ in range(2):  # the second round sends the same files again
+        for name, recs in files.items():
+            single.load_file(rows(spark, recs), name)
+        tl.replay(together, rows(spark, [r for recs in files.values() for r in recs]))
+
+    def state(loader):
+        return [sorted((tuple(r) for r in df.collect()), key=repr) for df in (
+            loader.archive().drop("batch_id"), loader.silver(), loader.gold(), loader.checks().drop("run_id", "checked_at_utc"),
+            loader.run_log().drop("run_id", "run_utc", "duration_seconds"))]
+
+    assert state(together) == state(single)
+    assert together.run_log().select("run_id").distinct().count() == 2

@@ -108,9 +108,7 @@ def tlc_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The insert-only row archive after loading every file's rows in landing order."""
     landed = _landed(spark, tables_dir)
     loader = tl.TlcLoader(LayerStore(spark, new_workspace(spark, "tlc-bronze")))
-    staged = loader.store.stage_by_key(landed, "landing/archive-run", ["source_file"])
-    for f in tl.landed_files(staged.df):
-        loader.merge_archive(staged.rows(f), f)
+    loader.merge_archive(landed, F.col("source_file"))
     return loader.archive().select(*tlc.ARCHIVE_COLUMNS)
 
 
@@ -221,19 +219,17 @@ def tlc_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     loader = tl.TlcLoader(LayerStore(spark, new_workspace(spark, "tlc-restart")),
                           tl.TlcOptions(stop_hook=stop_after_archive))
-    staged = loader.store.stage_by_key(landed, "landing/first-run", ["source_file"])
-    for i, f in enumerate(files):
-        state["file"] = f
-        rows = staged.rows(f)
-        if i == 0:
-            try:
-                loader.load_file(rows, f, source_exists=False)
-            except tl.SourceMissingError:
-                pass
-        try:
-            loader.load_file(rows, f)
-        except tl.StopRequested:
-            loader.load_file(rows, f)
+    first, at = tl.file_rows(landed, files[0]), files.index(largest)
+    try:
+        loader.load_file(first, files[0], source_exists=False)
+    except tl.SourceMissingError:
+        pass
+    tl.replay(loader, landed, files[:at])
+    state["file"] = largest
+    try:
+        loader.load_file(tl.file_rows(landed, largest), largest)
+    except tl.StopRequested:
+        tl.replay(loader, landed, files[at:])
     return loader.gold()
 
 

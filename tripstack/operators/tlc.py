@@ -8,7 +8,7 @@ insert-only row archive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions import (
@@ -123,13 +123,8 @@ def trip_keys(raw: DataFrame) -> DataFrame:
     return c.select(*KEY_COLUMNS).distinct().withColumn("trip_id", trip_key(*KEY_COLUMNS))
 
 
-def silver_candidates(raw: DataFrame) -> DataFrame:
-    """Valid trips, one per hashed key: the row of the latest-landed file.
-
-    Non-finite numbers count as missing.  Different rows of one key inside one
-    file are ranked by fare, tip, distance and passengers (descending), then by
-    content hash, so the choice is stable across runs and engines.
-    """
+def valid_trips(raw: DataFrame) -> DataFrame:
+    """Every valid raw row with its hashed trip key; non-finite numbers count as missing."""
     c = with_record_hash(conform(raw))
     typed = c.select(
         "source_file", "landed_at", "record_hash",
@@ -143,7 +138,7 @@ def silver_candidates(raw: DataFrame) -> DataFrame:
         finite_or_null("fare_amount").alias("fare_amount"),
         finite_or_null("tip_amount").alias("tip_amount"),
     )
-    valid = typed.filter(F.coalesce(
+    return typed.filter(F.coalesce(
         F.col("pickup_datetime").isNotNull()
         & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
         & F.col("pickup_location_id").isNotNull()
@@ -152,31 +147,43 @@ def silver_candidates(raw: DataFrame) -> DataFrame:
         & (F.col("fare_amount") >= 0),
         F.lit(False),
     ))
+
+
+def silver_candidates(raw: DataFrame) -> DataFrame:
+    """Valid trips, one per hashed key: the row of the latest-landed file."""
+    return latest_trips(valid_trips(raw)).select(*SILVER_COLUMNS)
+
+
+def latest_trips(valid: DataFrame, *latest: Column) -> DataFrame:
+    """One of the valid rows per hashed key: the first by ``latest``, then the one of the latest-landed file.
+
+    Different rows of one key inside one file are ranked by fare, tip, distance and passengers (descending), then by
+    content hash, so the choice is stable across runs and engines.
+    """
     w = Window.partitionBy("trip_id").orderBy(
-        F.col("landed_at").desc(), F.col("source_file").desc(), F.col("fare_amount").desc(),
+        *latest, F.col("landed_at").desc(), F.col("source_file").desc(), F.col("fare_amount").desc(),
         F.col("tip_amount").desc_nulls_last(), F.col("trip_distance").desc(),
         F.col("passenger_count").desc_nulls_last(), F.col("record_hash").desc(),
     )
-    latest = valid.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-    featured = latest.withColumns({
+    chosen = valid.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    return chosen.withColumns({
         "source_month": source_month("source_file"),
         "trip_minutes": trip_minutes("pickup_datetime", "dropoff_datetime"),
         "revenue": F.col("fare_amount") + F.coalesce(F.col("tip_amount"), F.lit(0.0)),
         "pickup_date": F.to_date("pickup_datetime"),
         "pickup_hour": F.hour("pickup_datetime").cast("int"),
     }).withColumn("is_peak", is_peak("pickup_hour"))
-    return featured.select(*SILVER_COLUMNS)
 
 
-def archive_rows(raw: DataFrame, ingested_at_col: str = "landed_at") -> DataFrame:
-    """Archive form of raw rows: one row per distinct content, from its earliest-landed file."""
+def archive_rows(raw: DataFrame, *first: Column) -> DataFrame:
+    """Archive form of raw rows: one row per distinct content, the first by ``first``, then from the earliest-landed file."""
     c = with_record_hash(conform(raw))
-    w = Window.partitionBy("record_hash").orderBy(F.col("landed_at").asc(), F.col("source_file").asc())
-    first = c.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-    return first.select(
+    w = Window.partitionBy("record_hash").orderBy(*first, F.col("landed_at").asc(), F.col("source_file").asc())
+    kept = c.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+    return kept.select(
         "source_file",
         source_month("source_file").alias("source_month"),
-        F.col(ingested_at_col).alias("ingested_at"),
+        F.col("landed_at").alias("ingested_at"),
         *SOURCE_COLUMNS,
         *(F.col(f"`{name}`") for name in new_columns(c)),
         "record_hash",
