@@ -71,9 +71,9 @@ def streaming_tlc_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run_with_restart(
         spark,
         lambda: table_stream(spark, tables_dir, "tlc_records", landed.schema),
-        lambda hook: tlc_archive_handler(loader, hook),
+        lambda hook: tlc_archive_handler(loader, hook, (n + 1) // 2),
         f"{work}/checkpoint",
-        max(1, n // 2),
+        1,
     )
     return loader.archive().select(*tlc.ARCHIVE_COLUMNS)
 

@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -75,16 +76,22 @@ def canonical_batch_handler(loader: cl.CanonicalLoader,
     return apply
 
 
-def tlc_archive_handler(loader: tl.TlcLoader, after_file: Callable[[str], None] | None = None):
-    """A ``foreachBatch`` function merging each file of a micro-batch into the archive in landing order."""
+def tlc_archive_handler(loader: tl.TlcLoader, after_merge: Callable[[list[str]], None] | None = None, files_at_once: int | None = None):
+    """A ``foreachBatch`` function merging the files of a micro-batch into the archive in landing order.
+
+    All are merged together, or at most ``files_at_once``; ``after_merge`` gets the names of those just merged.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for f in tl.landed_files(batch):
-                loader.merge_archive(tl.file_rows(batch, f), f)
-                if after_file:
-                    after_file(f)
+            files = tl.landed_files(batch)
+            size = files_at_once or max(1, len(files))
+            for start in range(0, len(files), size):
+                merged = files[start:start + size]
+                loader.merge_archive(batch.where(F.col("source_file").isin(merged)), F.col("source_file"))
+                if after_merge:
+                    after_merge(merged)
         finally:
             batch.unpersist()
 
