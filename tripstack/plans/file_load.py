@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tripstack.operators import clean
 from tripstack.plans import canonical_load as cl
+from tripstack.plans.grouped_load import load_together
 from tripstack.sources.csv_text import FURTHER, csv_records, judge_files
 from tripstack.sources.store import LayerStore
 
@@ -30,12 +31,11 @@ def load_files(loader: cl.CanonicalLoader, files: DataFrame) -> list[cl.BatchRes
     key = ["source_file", "arrived_at"]
     waiting = files.join(cl.finished_deliveries(loader), key, "left_anti")
     staged = loader.store.stage_by_key(csv_records(waiting, TEXT_COLUMNS), f"landing/{uuid.uuid4().hex}", key)
-    results = []
-    for file in judge_files(staged.df, clean.REQUIRED_COLUMNS).orderBy("arrived_at", "source_file").collect():
-        name, arrived_at = file["source_file"], file["arrived_at"]
-        if file["refusal"]:
-            results.append(loader.refuse(name, arrived_at, file["refusal"]))
-            continue
-        rows = staged.rows(name, arrived_at).where("line_no > 0").select(*clean.LINE_COLUMNS, *TEXT_COLUMNS, FURTHER)
-        results.append(cl.apply_in_order(loader, rows, name, arrived_at, (file["byte_count"], file["sha256"])))
-    return results
+    files, refused = judge_files(staged.df, clean.REQUIRED_COLUMNS).orderBy("arrived_at", "source_file").collect(), {}
+    contents = {(f["source_file"], f["arrived_at"]): (f["byte_count"], f["sha256"]) for f in files if not f["refusal"]}
+    for f in files:
+        if f["refusal"]:
+            refused[f["source_file"], f["arrived_at"]] = loader.refuse(f["source_file"], f["arrived_at"], f["refusal"])
+    rows = staged.df.where("line_no > 0").select(*clean.LINE_COLUMNS, *TEXT_COLUMNS, FURTHER)
+    loaded = dict(zip(contents, load_together(loader, rows, list(contents), contents)))
+    return [(refused | loaded)[f["source_file"], f["arrived_at"]] for f in files]
