@@ -55,7 +55,7 @@ def streaming_canonical_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run_with_restart(
         spark,
         lambda: table_stream(spark, tables_dir, "trip_records", schema),
-        lambda hook: canonical_batch_handler(loader, hook),
+        lambda hook: canonical_batch_handler(loader, hook, (n + 1) // 2),
         f"{work}/checkpoint",
         max(1, n // 2),
     )

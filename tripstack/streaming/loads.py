@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripstack.operators import clean
 from tripstack.plans import canonical_load as cl
 from tripstack.plans import tlc_load as tl
+from tripstack.plans.grouped_load import load_together
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
@@ -52,23 +54,31 @@ class SplitDeliveryError(RuntimeError):
 
 def _check_whole(batch: DataFrame, done: DataFrame) -> None:
     """Fail if a finished delivery comes again with other rows than before."""
-    for r in cl.deliveries_with(batch.join(done.withColumnRenamed("batch_digest", "_before"), ["source_file", "arrived_at"]), "_before"):
-        now = cl.batch_profile(cl.delivery_rows(batch, r["source_file"], r["arrived_at"])).first()
-        if now["batch_digest"] != r["_before"] if r["_before"] else now["valid_rows"]:
-            raise SplitDeliveryError(f"delivery {r['source_file']} of {r['arrived_at']} arrived in parts")
+    key = ["source_file", "arrived_at"]
+    again = batch.join(done, key, "left_semi")
+    now = cl.profile_coerced(clean.coerce_trip_records(cl.with_content_hashes(again), carry=("_h1", "_h2", "_bytes")), *key)
+    before = done.withColumnRenamed("batch_digest", "_before")
+    changed = F.when(F.col("_before").isNull(), F.col("valid_rows") > 0).otherwise(F.col("batch_digest") != F.col("_before"))
+    for r in now.join(before, key).where(changed).take(1):
+        raise SplitDeliveryError(f"delivery {r['source_file']} of {r['arrived_at']} arrived in parts")
 
 
-def canonical_batch_handler(loader: cl.CanonicalLoader,
-                            after_delivery: Callable[[tuple], None] | None = None):
-    """A ``foreachBatch`` function applying each delivery of a micro-batch in arrival order."""
+def canonical_batch_handler(loader: cl.CanonicalLoader, after_delivery: Callable[[tuple], None] | None = None,
+                            deliveries_at_once: int | None = None):
+    """A ``foreachBatch`` function applying the deliveries of a micro-batch in arrival order.
+
+    All are applied in one run, or at most ``deliveries_at_once``; ``after_delivery`` is called for each of them afterwards.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _check_whole(batch, cl.finished_deliveries(loader))
-            for delivery in cl.open_deliveries(loader, batch):
-                cl.apply_in_order(loader, cl.delivery_rows(batch, *delivery), *delivery)
-                if after_delivery:
+            waiting = cl.open_deliveries(loader, batch)
+            size = deliveries_at_once or max(1, len(waiting))
+            for start in range(0, len(waiting), size):
+                load_together(loader, batch, waiting[start:start + size])
+                for delivery in waiting[start:start + size] if after_delivery else ():
                     after_delivery(delivery)
         finally:
             batch.unpersist()
