@@ -72,3 +72,11 @@ def test_a_delivery_in_two_parts_stops_the_stream(spark, tmp_path):
     with pytest.raises((StreamingQueryException, SplitDeliveryError)):
         run_until_caught_up(stream, canonical_batch_handler(ld), f"{work}/ckpt")
     assert ld.silver().count() == 1
+
+
+def test_a_file_refused_for_its_suffix_may_come_again(spark):
+    ld = cl.CanonicalLoader(LayerStore(spark, new_workspace(spark, "test-stream")))
+    rows = batch(spark, [trip("A")], "d.txt", T0)
+    for batch_id in range(2):  # as after a stop before the checkpoint
+        canonical_batch_handler(ld)(rows, batch_id)
+    assert ld.attempts().count() == 1 and ld.silver().count() == 0

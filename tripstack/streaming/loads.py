@@ -23,6 +23,7 @@ from tripstack.operators import clean
 from tripstack.plans import canonical_load as cl
 from tripstack.plans import tlc_load as tl
 from tripstack.plans.grouped_load import load_together
+from tripstack.sources.tables import supported_suffix
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
@@ -58,7 +59,8 @@ def _check_whole(batch: DataFrame, done: DataFrame) -> None:
     again = batch.join(done, key, "left_semi")
     now = cl.profile_coerced(clean.coerce_trip_records(cl.with_content_hashes(again), carry=("_h1", "_h2", "_bytes")), *key)
     before = done.withColumnRenamed("batch_digest", "_before")
-    changed = F.when(F.col("_before").isNull(), F.col("valid_rows") > 0).otherwise(F.col("batch_digest") != F.col("_before"))
+    # A file refused for its suffix may well hold valid rows.
+    changed = F.when(F.col("_before").isNull(), supported_suffix(F.col("source_file")) & (F.col("valid_rows") > 0)).otherwise(F.col("batch_digest") != F.col("_before"))
     for r in now.join(before, key).where(changed).take(1):
         raise SplitDeliveryError(f"delivery {r['source_file']} of {r['arrived_at']} arrived in parts")
 
