@@ -3,6 +3,7 @@
 import datetime as dt
 
 from tests.trips import T0, batch, trip
+from tripstack.functions import parse_decimal_text
 from tripstack.operators import clean, metrics
 from tripstack.plans import canonical_load as cl
 from tripstack.session import new_workspace
@@ -41,3 +42,10 @@ def test_aggregates_combine_map_side(spark):
     p = plan(metrics.daily_zone_aggregate(trips))
     assert p.count("HashAggregate") >= 2 and "partial_" in p
     assert "Python" not in p
+
+
+def test_a_filter_on_a_parsed_number_matches_its_text_at_most_twice(spark):
+    raw = batch(spark, [trip("A")])
+    p = plan(raw.where(parse_decimal_text("trip_distance") > 0).select("trip_id"))
+    condition = next(line for line in p.splitlines() if "Filter" in line)
+    assert condition.lower().count("regexp_") + condition.lower().count("rlike") <= 2

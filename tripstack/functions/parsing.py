@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # yyyy-MM-dd HH:mm, optionally :ss, optionally a fraction of 1 to 6 digits after the seconds.
 WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?\z"
 
-# Plain decimal text with an optional sign and exponent (no hex, no type suffix).
-DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+# Plain decimal text with an optional sign and exponent (no hex, no type suffix), between any Unicode white space.
+DECIMAL_TEXT_PATTERN = r"^(?U:\s*)([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)(?U:\s*)\z"
 
 # Unicode white space (tab, no-break space, ...) at either end of a value.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -38,14 +38,16 @@ def has_visible_char(c: Column | str) -> Column:
 def finite_or_null(c: Column | str) -> Column:
     """Replace NaN and +/-infinity with null in a double column."""
     x = _col(c)
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    # NaN orders above infinity.
+    return F.when(F.abs(x) < float("inf"), x)
 
 
 def parse_decimal_text(c: Column | str) -> Column:
-    """Parse decimal text (surrounding white space ignored) to a finite double, else null."""
-    text = strip_unicode_space(_col(c).cast("string"))
-    parsed = F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("double"))
-    return finite_or_null(parsed)
+    """Parse decimal text (surrounding white space ignored) to a finite double, else null.
+
+    One expression checks the shape and cuts out the number, since a filter on the result repeats all of it.
+    """
+    return finite_or_null(F.regexp_extract(_col(c).cast("string"), DECIMAL_TEXT_PATTERN, 1).try_cast("double"))
 
 
 def parse_wall_clock(c: Column | str) -> Column:
