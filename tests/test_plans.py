@@ -4,7 +4,7 @@ import datetime as dt
 
 from tests.trips import T0, batch, trip
 from tripstack.functions import parse_decimal_text
-from tripstack.operators import clean, metrics
+from tripstack.operators import clean, incremental, metrics
 from tripstack.plans import canonical_load as cl
 from tripstack.session import new_workspace
 from tripstack.sources.store import LayerStore, date_list_filter
@@ -49,3 +49,17 @@ def test_a_filter_on_a_parsed_number_matches_its_text_at_most_twice(spark):
     p = plan(raw.where(parse_decimal_text("trip_distance") > 0).select("trip_id"))
     condition = next(line for line in p.splitlines() if "Filter" in line)
     assert condition.lower().count("regexp_") + condition.lower().count("rlike") <= 2
+
+
+def test_affected_dates_read_the_incoming_rows_once(spark, tmp_path):
+    batch(spark, [trip("A"), trip("B", pickup="2025-01-03 09:00:00", dropoff="2025-01-03 09:10:00")]).write.parquet(f"{tmp_path}/new")
+    incoming = clean.clean_trips(spark.read.parquet(f"{tmp_path}/new"))
+    stored = clean.clean_trips(batch(spark, [trip("A", pickup="2025-01-07 09:00:00", dropoff="2025-01-07 09:10:00"), trip("C")]))
+    found = incremental.affected_dates(stored, incoming)
+    assert plan(found).count("FileScan") == 1
+    assert sorted(r[0].day for r in found.collect()) == [2, 3, 7]
+
+
+def test_upsert_does_not_group_the_incoming_keys(spark):
+    trips = clean.clean_trips(batch(spark, [trip("A"), trip("B")]))
+    assert "HashAggregate" not in plan(incremental.upsert(trips, trips))
