@@ -4,6 +4,7 @@ import datetime as dt
 
 from tests.trips import T0, batch, trip
 from tripstack.functions import parse_decimal_text
+from tripstack.jobs.trips import gold_refresh_for_dates
 from tripstack.operators import clean, incremental, metrics
 from tripstack.plans import canonical_load as cl
 from tripstack.session import new_workspace
@@ -63,3 +64,13 @@ def test_affected_dates_read_the_incoming_rows_once(spark, tmp_path):
 def test_upsert_does_not_group_the_incoming_keys(spark):
     trips = clean.clean_trips(batch(spark, [trip("A"), trip("B")]))
     assert "HashAggregate" not in plan(incremental.upsert(trips, trips))
+
+
+def test_gold_refresh_cleans_the_incoming_rows_once(spark, tmp_path):
+    stored = clean.clean_trips(batch(spark, [trip("A", pickup="2025-01-07 09:00:00", dropoff="2025-01-07 09:10:00")]))
+    stored.write.parquet(f"{tmp_path}/silver_trips.parquet")
+    metrics.daily_zone_aggregate(stored).write.parquet(f"{tmp_path}/zone_day_metrics.parquet")
+    batch(spark, [trip("A"), trip("B")]).write.parquet(f"{tmp_path}/trip_records.parquet")
+    gold = gold_refresh_for_dates(spark, str(tmp_path))
+    assert "WindowGroupLimit" not in plan(gold)
+    assert [(r["pickup_date"].day, r["trip_count"]) for r in gold.collect()] == [(2, 2)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstack.jobs.sql_parts import ADMISSION, COERCED_TRIP_RECORDS, clean_from, gold_from
 from tripstack.operators import clean, incremental, metrics
+from tripstack.session import new_workspace
 from tripstack.sources.tables import read_table
 
 
@@ -88,8 +89,14 @@ SELECT DISTINCT pickup_date FROM (
 
 
 def gold_refresh_for_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored Gold with the touched dates recomputed from the upserted trips."""
+    """Stored Gold with the touched dates recomputed from the upserted trips.
+
+    The cleaned rows are written once and read back, as both the upsert and the dates need them.
+    """
     _, incoming, current = _incoming_and_current(spark, tables_dir)
+    path = f"{new_workspace(spark, 'gold-refresh')}/incoming"
+    incoming.write.parquet(path)
+    incoming = spark.read.schema(clean.SILVER_SCHEMA).parquet(path)
     merged = incremental.upsert(clean.conform_silver(current), incoming)
     dates = incremental.affected_dates(current, incoming)
     gold = read_table(spark, tables_dir, "zone_day_metrics")
