@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tripstack.operators import tlc
+from tripstack.operators import quality, tlc
 from tripstack.plans import tlc_load as tl
 from tripstack.session import new_workspace
 from tripstack.sources.store import LayerStore
@@ -116,8 +116,6 @@ def test_missing_source_writes_nothing(spark):
 
 
 def test_stored_date_stats_match_full_checks(spark):
-    from tripstack.operators import quality
-
     a = rows(spark, [rec("/t/2025-01/a.parquet", L0), rec("/t/2025-01/a.parquet", L0, pu=dt.datetime(2025, 1, 6, 9, 0),
                                                          do=dt.datetime(2025, 1, 6, 9, 30))])
     b = rows(spark, [rec("/t/2025-02/b.parquet", L0 + dt.timedelta(days=1), pu=dt.datetime(2025, 2, 1, 7, 0),
@@ -163,3 +161,11 @@ def test_waiting_files_load_in_one_run_as_if_one_by_one(spark):
 
     assert state(together) == state(single)
     assert together.run_log().select("run_id").distinct().count() == 2
+
+
+def test_trips_are_chosen_with_one_sort_and_no_content_hash(spark):
+    valid = tlc.valid_trips(rows(spark, [rec("/t/a.parquet", L0), rec("/t/b.parquet", L0, fare=9.0), rec("/t/b.parquet", L0, fare=11.0)]))
+    chosen = tlc.latest_trips(valid, first_file=F.min("source_file"))
+    assert [(r["source_file"], r["fare_amount"], r["first_file"]) for r in chosen.collect()] == [("/t/b.parquet", 11.0, "/t/a.parquet")]
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and "record_hash" not in plan

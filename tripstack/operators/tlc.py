@@ -125,9 +125,8 @@ def trip_keys(raw: DataFrame) -> DataFrame:
 
 def valid_trips(raw: DataFrame) -> DataFrame:
     """Every valid raw row with its hashed trip key; non-finite numbers count as missing."""
-    c = with_record_hash(conform(raw))
-    typed = c.select(
-        "source_file", "landed_at", "record_hash",
+    typed = conform(raw).select(
+        "source_file", "landed_at",
         trip_key(*KEY_COLUMNS).alias("trip_id"),
         F.col("tpep_pickup_datetime").alias("pickup_datetime"),
         F.col("tpep_dropoff_datetime").alias("dropoff_datetime"),
@@ -154,18 +153,22 @@ def silver_candidates(raw: DataFrame) -> DataFrame:
     return latest_trips(valid_trips(raw)).select(*SILVER_COLUMNS)
 
 
-def latest_trips(valid: DataFrame, *latest: Column) -> DataFrame:
+def latest_trips(valid: DataFrame, *latest: Column, **of_key: Column) -> DataFrame:
     """One of the valid rows per hashed key: the first by ``latest``, then the one of the latest-landed file.
 
-    Different rows of one key inside one file are ranked by fare, tip, distance and passengers (descending), then by
-    content hash, so the choice is stable across runs and engines.
+    Different rows of one key inside one file are ranked by fare, tip, distance and passengers (descending). Rows equal
+    in all of these give the same trip, so the choice is stable across runs and engines. ``of_key`` adds aggregates
+    over all valid rows of the key, by name.
     """
     w = Window.partitionBy("trip_id").orderBy(
         *latest, F.col("landed_at").desc(), F.col("source_file").desc(), F.col("fare_amount").desc(),
         F.col("tip_amount").desc_nulls_last(), F.col("trip_distance").desc(),
-        F.col("passenger_count").desc_nulls_last(), F.col("record_hash").desc(),
+        F.col("passenger_count").desc_nulls_last(),
     )
-    chosen = valid.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    # The same order for both, so that one sort serves them.
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = valid.withColumns({"_r": F.row_number().over(w), **{name: value.over(whole) for name, value in of_key.items()}})
+    chosen = ranked.filter("_r = 1").drop("_r")
     return chosen.withColumns({
         "source_month": source_month("source_file"),
         "trip_minutes": trip_minutes("pickup_datetime", "dropoff_datetime"),
