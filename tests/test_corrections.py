@@ -129,3 +129,14 @@ def test_withdrawal_equals_a_load_without_the_deliveries(spark):
     assert loader.silver().count() == loader.gold().count() == 0
     again = loader.load_batch(batch(spark, same, "b.csv", at(1)), "b.csv", at(1))
     assert again.summary["silver_rows"] == 2 and archived_batches(loader).where("NOT withdrawn").count() == 1
+
+
+def test_withdrawal_parses_only_lines_of_the_withdrawn_trips(spark, monkeypatch):
+    loader = cl.CanonicalLoader(LayerStore(spark, new_workspace(spark, "test-withdrawal")))
+    for i, (name, trips) in enumerate([("a.csv", [trip("A"), trip("B")]), ("b.csv", [trip("A", fare="11")]), ("c.csv", [trip("C")])]):
+        loader.load_batch(batch(spark, trips, name, at(i)), name, at(i))
+    parsed, coerce = [], clean.coerce_trip_records
+    monkeypatch.setattr(clean, "coerce_trip_records", lambda lines, **more: parsed.extend(r["trip_id"] for r in lines.collect()) or coerce(lines, **more))
+    withdraw(loader, F.col("source_file") == "b.csv")
+    assert parsed == ["A", "A"]
+    assert {r["trip_id"]: r["fare_amount"] for r in loader.silver().collect()}["A"] == 10.0

@@ -61,12 +61,14 @@ def _fallbacks(loader: CanonicalLoader, withdrawn: Column) -> DataFrame:
     kept = [f for f in loader.options.kept_columns.split(", ") if f and f.split()[0] != "source_file"]
     texts = [f"{c} string" for c in (*clean.REQUIRED_COLUMNS, "payment_type")]
     lines = loader.store.read(BRONZE, ", ".join(["line_no long", *texts, *kept, "batch_key string"]))
+    # One row a content. Only lines of trips that a withdrawn delivery names are parsed.
+    contents = F.broadcast(contents)
+    suspects = lines.join(contents.where("_suspect"), "batch_key", "left_semi").select("trip_id").distinct()
     names = [f.split()[0] for f in kept]
-    valid = clean.coerce_trip_records(lines, carry=["batch_key", *names]).where(clean.is_valid_trip())
-    suspects = valid.join(contents.where("_suspect"), "batch_key", "left_semi").select("trip_id").distinct()
+    valid = clean.coerce_trip_records(lines.join(suspects, "trip_id", "left_semi"), carry=["batch_key", *names]).where(clean.is_valid_trip())
     row = F.struct(F.col("_file").alias("source_file"), *[c for c in valid.columns if c not in ("trip_id", "batch_key", "line_no")])
     # A delivery's last line of a trip counts, so lines compare by delivery, then by line.
-    per_trip = valid.join(suspects, "trip_id", "left_semi").join(contents, "batch_key").groupBy("trip_id").agg(
+    per_trip = valid.join(contents, "batch_key").groupBy("trip_id").agg(
         F.max("_last").alias("_source"), F.max("_last_kept").alias("_next"),
         F.max_by(F.to_date("pickup_datetime"), F.struct("_last", "line_no")).alias("old_date"),
         F.max_by(row, F.when(F.col("_last_kept").isNotNull(), F.struct("_last_kept", "line_no"))).alias("restored"),
