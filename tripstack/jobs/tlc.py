@@ -207,8 +207,8 @@ def tlc_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     merge and before the trip layer.  Each is rerun from that file.
     """
     landed = _landed(spark, tables_dir)
-    files = tl.landed_files(landed)
-    sizes = {r["source_file"]: r["n"] for r in landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = tl.file_sizes(landed)
+    files = list(sizes)
     largest = max(files, key=lambda f: (sizes[f], f))
     state = {"file": None}
 
